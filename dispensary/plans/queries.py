@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import alerts, catalog, sales
+from dispensary.operators import alerts, approx, catalog, checks, registers, reports, sales
+from dispensary.sources import exports
 from dispensary.sources.tables import Tables
 
 AS_OF = "2024-12-31"
@@ -127,3 +128,101 @@ def recent_period_index(spark: SparkSession, root: str) -> DataFrame:
 def category_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sales.category_revenue_monthly(t.invoices, t.invoice_lines, t.products)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.approx_top_products(t.invoice_lines, t.products)
+
+
+def approx_monthly_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.approx_monthly_distinct_products(t.invoices, t.invoice_lines)
+
+
+# Reports and registers ----------------------------------------------------
+
+def sales_line_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.sales_line_report(t.invoices, t.invoice_lines, t.products)
+
+
+def inventory_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.inventory_sales_report(t.products, t.invoice_lines)
+
+
+def combined_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.combined_report(t.invoices, t.invoice_lines, t.products)
+
+
+def filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """The combined report narrowed to personal-care products whose cells mention 'gel'."""
+    t = _t(spark, root)
+    return reports.filter_report(
+        t.invoices, t.invoice_lines, t.products, text="gel", product_type_filter="Personal Care"
+    )
+
+
+def sales_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.sales_summary_report(t.invoices, t.invoice_lines, t.products)
+
+
+def audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.audit_trail(t.audit_logs, t.staff)
+
+
+def transaction_details(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return registers.transaction_details(t.invoices, t.invoice_lines, t.products, t.staff)
+
+
+def billing_register(spark: SparkSession, root: str) -> DataFrame:
+    return registers.billing_register(_t(spark, root).invoices)
+
+
+def receipts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return registers.receipts(t.invoices, t.invoice_lines, t.products, t.staff)
+
+
+def search_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Sales register rows whose shown cells contain 'pm' (afternoon and evening sales)."""
+    t = _t(spark, root)
+    return registers.search_transactions(t.invoices, t.invoice_lines, t.products, t.staff, "sales", "pm")
+
+
+# Exports ------------------------------------------------------------------
+
+def export_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_inventory(_t(spark, root).products)
+
+
+def export_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return exports.export_sales(t.invoices, t.invoice_lines, t.products)
+
+
+def export_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return exports.export_sales_report(t.invoices, t.invoice_lines, t.products)
+
+
+# Integrity checks ---------------------------------------------------------
+
+def reference_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return checks.reference_check(t.invoices, t.invoice_lines, t.products, t.movements, t.staff, t.import_ledger)
+
+
+def stock_ledger_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return checks.stock_ledger_check(t.products, t.movements)
+
+
+def invoice_total_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return checks.invoice_total_check(t.invoices, t.invoice_lines)
