@@ -3,9 +3,10 @@
 ``row_number()`` over a window with no partition moves every row to a single
 task. That is fine after a limit, where at most ``limit`` rows remain, and is
 what :func:`top_rows` does. For whole lists :func:`number_rows` sorts in a
-range-partitioned shuffle, tags rows with their partition and offset, cuts
-lineage with a checkpoint in the shared checkpoint folder so the tags are
-stable, and adds the row counts of earlier partitions. Only one row per
+range-partitioned shuffle, tags rows with their partition and offset, pins
+the tagged rows (a checkpoint in the shared checkpoint folder when one is
+configured) so the tags are stable, and adds the row counts of earlier
+partitions. Only one row per
 partition ever meets in one place.
 """
 
@@ -16,21 +17,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispensary.session import checkpoint_dir
+from pyspark import StorageLevel
+
+from dispensary.session import configured_checkpoint_dir
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """Pin ``df`` so that later reads see the same rows in the same partitions.
+
+    With a shared checkpoint folder configured the frame is checkpointed
+    there, which also cuts its lineage; otherwise it is persisted to memory
+    and disk, and a lost block is rebuilt from the same shuffle output.
+    """
+    if configured_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` column numbering ``df`` in ``order``.
 
     ``order`` must be a total order (end it with a key) so positions do not
     depend on partitioning.
     """
-    checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = stable(df.orderBy(*order).withColumn("_row_tag", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_tag"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A plain integer literal with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # year-month-day hour:minute:second, 4-digit year, 1 or 2 digits elsewhere.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 _BIGINT_LIMIT = 9.223372036854775807e18
@@ -62,16 +62,17 @@ def parse_price(c: Column | str) -> Column:
 def parse_sale_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
     """Date and time cells read as one wall-clock timestamp, NULL when invalid."""
     s = F.concat(col_of(date_text), F.lit(" "), col_of(time_text))
-    return F.when(
-        s.rlike(TIMESTAMP_PATTERN),
-        F.try_to_timestamp(s, F.lit("yyyy-M-d H:m:s")).cast("timestamp_ntz"),
-    )
+    part = [F.regexp_extract(s, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
+    # Built from its fields as a wall-clock value, so no time zone is involved
+    # and impossible dates such as February 30 give NULL.
+    built = F.call_function("try_make_timestamp_ntz", *part)
+    return F.when(s.rlike(TIMESTAMP_PATTERN), built)
 
 
 def parse_form_date(c: Column | str) -> Column:
     """A year-month-day form date with 1- or 2-digit month and day, NULL when invalid."""
     s = ustrip(c)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, F.lit("yyyy-M-d")))
+    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-M-d"))
 
 
 def product_type(category: Column | str) -> Column:

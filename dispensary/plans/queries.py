@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import alerts, approx, catalog, checks, registers, reports, sales
-from dispensary.sources import exports
+from dispensary.operators import alerts, approx, catalog, checks, dedup, registers, reports, sales, stock
+from dispensary.sources import exports, uploads
 from dispensary.sources.tables import Tables
 
 AS_OF = "2024-12-31"
@@ -226,3 +226,40 @@ def stock_ledger_check(spark: SparkSession, root: str) -> DataFrame:
 def invoice_total_check(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return checks.invoice_total_check(t.invoices, t.invoice_lines)
+
+
+# Uploads ------------------------------------------------------------------
+
+def read_inventory_upload(spark: SparkSession, root: str) -> DataFrame:
+    return uploads.read_inventory_upload(_t(spark, root).stock_upload)
+
+
+def read_sales_upload(spark: SparkSession, root: str) -> DataFrame:
+    return uploads.read_sales_upload(_t(spark, root).sales_upload)
+
+
+def dedup_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dedup.dedup_sales_rows(t.sales_upload, t.import_ledger)
+
+
+def upload_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dedup.upload_duplicate_report(t.sales_upload, t.import_ledger)
+
+
+# Stock keeping ------------------------------------------------------------
+
+def apply_stock_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stock.apply_stock_adjustments(t.stock_requests, t.products)
+
+
+def adjustment_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stock.adjustment_audit_rows(t.stock_requests, t.products)
+
+
+def register_products(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stock.register_products(t.product_requests, t.products)

@@ -44,6 +44,18 @@ def build_session(
     return spark
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder named by the session, or None when there is none."""
+    path = spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir()
+    return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
@@ -51,12 +63,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     set by whoever starts the session (``spark.checkpoint.dir``); a folder on
     one machine's local disk would not survive losing that machine.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+    path = configured_checkpoint_dir(spark)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running this job"
