@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import alerts, approx, catalog, checks, dedup, registers, reports, sales, stock
+from dispensary.operators import alerts, approx, catalog, checks, dedup, registers, reports, sales, stock, till
 from dispensary.sources import exports, uploads
 from dispensary.sources.tables import Tables
 
@@ -263,3 +263,20 @@ def adjustment_audit_rows(spark: SparkSession, root: str) -> DataFrame:
 def register_products(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return stock.register_products(t.product_requests, t.products)
+
+
+# Till ---------------------------------------------------------------------
+
+def build_carts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return till.build_carts(t.till_events, t.products)
+
+
+def settle_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return till.settle_payments(t.till_events, t.products)
+
+
+def post_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return till.post_sales(t.till_events, t.products)
