@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import alerts, approx, catalog, checks, dedup, registers, reports, sales, stock, till
+from dispensary.operators import alerts, approx, catalog, checks, dedup, forecast, registers, reports, sales, stock, till
 from dispensary.sources import exports, uploads
 from dispensary.sources.tables import Tables
 
@@ -280,3 +280,55 @@ def settle_payments(spark: SparkSession, root: str) -> DataFrame:
 def post_sales(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return till.post_sales(t.till_events, t.products)
+
+
+# Demand forecasting -------------------------------------------------------
+
+def _monthly(spark: SparkSession, root: str, by_product: bool = True) -> DataFrame:
+    t = _t(spark, root)
+    return forecast.monthly_demand(forecast.daily_demand(t.invoices, t.invoice_lines), by_product)
+
+
+def daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return forecast.daily_demand(t.invoices, t.invoice_lines)
+
+
+def monthly_demand(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly(spark, root)
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.train_test_split(_monthly(spark, root))
+
+
+def holt_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.holt_forecast(_monthly(spark, root))
+
+
+def holt_backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.holt_backtest_metrics(_monthly(spark, root))
+
+
+def sarima_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.model_forecast(_monthly(spark, root), "SARIMA")
+
+
+def additive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.model_forecast(_monthly(spark, root), "Prophet")
+
+
+def forecast_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_metrics(forecast.backtest(_monthly(spark, root)))
+
+
+def select_best_model(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.best_models(_monthly(spark, root))
+
+
+def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_demand(_monthly(spark, root))
+
+
+def forecast_total_demand(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_demand(_monthly(spark, root, by_product=False))
