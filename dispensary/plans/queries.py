@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import alerts, approx, catalog, checks, dedup, forecast, registers, reports, sales, stock, till
+from dispensary.operators import alerts, approx, catalog, checks, dedup, forecast, ingest, registers, reports, sales, stock, till
 from dispensary.sources import exports, uploads
 from dispensary.sources.tables import Tables
 
@@ -332,3 +332,20 @@ def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_total_demand(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_demand(_monthly(spark, root, by_product=False))
+
+
+# Inventory import ---------------------------------------------------------
+
+def assign_skus(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.assign_skus(t.stock_upload, t.products)
+
+
+def import_inventory_upload(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.import_inventory_upload(t.stock_upload, t.products)
+
+
+def inventory_import_movements(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.inventory_import_movements(t.stock_upload, t.products)
