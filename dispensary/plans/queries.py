@@ -349,3 +349,15 @@ def import_inventory_upload(spark: SparkSession, root: str) -> DataFrame:
 def inventory_import_movements(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ingest.inventory_import_movements(t.stock_upload, t.products)
+
+
+# Sales import -------------------------------------------------------------
+
+def import_sales_upload(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.import_sales_upload(t.sales_upload, t.import_ledger, t.products, t.invoices)
+
+
+def run_import(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.run_import(t.stock_upload, t.sales_upload, t.products, t.invoices, t.import_ledger)
