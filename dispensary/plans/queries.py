@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dispensary.operators import alerts, approx, catalog, checks, dedup, forecast, ingest, registers, reports, sales, stock, till
 from dispensary.sources import exports, uploads
 from dispensary.sources.tables import Tables
+from dispensary.streaming import jobs as streams
 
 AS_OF = "2024-12-31"
 
@@ -361,3 +362,17 @@ def import_sales_upload(spark: SparkSession, root: str) -> DataFrame:
 def run_import(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ingest.run_import(t.stock_upload, t.sales_upload, t.products, t.invoices, t.import_ledger)
+
+
+# Streaming ----------------------------------------------------------------
+
+def stream_stock_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_stock_adjustments(spark, root)
+
+
+def stream_sales_import(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_sales_import(spark, root)
+
+
+def stream_till_checkout(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_till_checkout(spark, root)
