@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# For bytes.translate(): lower-cases ASCII capitals and turns ASCII punctuation into spaces.
+LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents stored under ``root``."""

@@ -74,10 +74,21 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = out = np.array(ids, dtype="<u4").tobytes()
+        self[word] = out = self._encode(word)
         return out
 
+    def _encode(self, word: bytes) -> bytes:
+        """The tokenizer ignores letter case and parts punctuation from letters, so many words share the work."""
+        if b"<|" not in word:
+            if (lower := word.lower()) != word:
+                return self[lower]
+            if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+                return self[word[:-1]] + self[word[-1:]]
+            if word.isalpha():
+                return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], dtype="<u4").tobytes()
+        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
     def ids(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm.common import documents
+from dispensary.llm.common import LETTERS, documents
 from dispensary.llm.labelled import fit, held_out, score, training_rows
 
 MAX_TRAINING_ROWS = 8_000
@@ -27,9 +27,6 @@ _MIN_DOCUMENTS = 5  # an n-gram in fewer training documents than this is not lea
 _CALIBRATION = 5  # every fifth training row sets the threshold and trains nothing
 _ALARM_COST = 5  # a clean document taken for toxic counts as so many toxic ones missed, both as shares
 
-# ASCII capitals are lower-cased, ASCII punctuation separates words.
-_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-
 # Odd 64-bit multipliers, one for each byte of an n-gram and one for the final mix.
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 2**64)) for i in range(max(_SIZES))]
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -38,7 +35,7 @@ _BLOCK = 1 << 20
 
 def subwords(text: str) -> np.ndarray:
     """Bucket numbers of the distinct byte n-grams of the words, a space before and after each included."""
-    data = b" " + text.encode("utf-8", "replace").translate(_LETTERS) + b" "
+    data = b" " + text.encode("utf-8", "replace").translate(LETTERS) + b" "
     overlap = max(_SIZES) - 1
     blocks = [_grams(np.frombuffer(data[i : i + _BLOCK + overlap], np.uint8)) for i in range(0, len(data), _BLOCK)]
     return np.unique(np.concatenate(blocks))
