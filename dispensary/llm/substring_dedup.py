@@ -38,15 +38,21 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) * _LEFT
 
 
-def window_names(words: list[bytes]) -> np.ndarray:
-    """The name of the window that starts at each word; none starts in the last twelve."""
+def window_names(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The name of the window that starts at each word, and its meeting place; none starts in the last twelve.
+
+    The meeting place is the smallest name of four words within the window.
+    Equal windows have the same one, and so have most neighbours, which keeps
+    a passage together.
+    """
     if len(words) < WINDOW:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     one = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     two = _pair(one[:-1], one[1:])
     four = _pair(two[:-2], two[2:])
     eight = _pair(four[:-4], four[4:])
-    return _pair(_pair(eight[:-5], four[8:-1]), one[12:])
+    smallest = np.lib.stride_tricks.sliding_window_view(four, WINDOW - 3).min(axis=1)
+    return _pair(_pair(eight[:-5], four[8:-1]), one[12:]), _pair(smallest, smallest)
 
 
 def _words(text: str) -> list[bytes]:
@@ -81,14 +87,14 @@ def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _combined(texts: DataFrame, buckets: int) -> DataFrame:
-    """The windows of all documents by bucket of their name, each task's repeats settled."""
+    """The windows of all documents by bucket of their meeting place, each task's repeats settled."""
 
-    def settle(held: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
-        docs = np.repeat(np.array([i for i, _ in held], np.int64), [len(n) for _, n in held])
-        names = np.concatenate([n for _, n in held])
+    def settle(held: list[tuple[int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        docs = np.repeat(np.array([i for i, _, _ in held], np.int64), [len(n) for _, n, _ in held])
+        names, places = (np.concatenate([h[k] for h in held]) for k in (1, 2))
         index, repeated = _first(names, docs)
         names, docs = names[index], docs[index]
-        home = (names % np.uint64(buckets)).astype(np.int64)
+        home = (places[index] % np.uint64(buckets)).astype(np.int64)
         spread = (docs % buckets).astype(np.int64)
         rows = [*_rows(home[~repeated], False, docs[~repeated], names[~repeated])]
         rows += _rows(spread[repeated], True, docs[repeated], names[repeated])
@@ -98,7 +104,7 @@ def _combined(texts: DataFrame, buckets: int) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((doc_id, window_names(_words(text))))
+                held.append((doc_id, *window_names(_words(text))))
                 size += len(held[-1][1])
                 if size >= _BATCH_WORDS:
                     yield settle(held)
@@ -148,7 +154,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 words = _words(text)
                 removed = np.zeros(len(words) + 1, np.int64)
                 if names is not None and len(names):
-                    hits = np.flatnonzero(np.isin(window_names(words), np.frombuffer(b"".join(names), np.uint64)))
+                    hits = np.flatnonzero(np.isin(window_names(words)[0], np.frombuffer(b"".join(names), np.uint64)))
                     np.add.at(removed, hits, 1)
                     np.add.at(removed, hits + WINDOW, -1)
                 covered = np.cumsum(removed)[:-1] > 0
