@@ -21,7 +21,7 @@ THRESHOLD = 0.7
 _BITS = 20
 _SIZES = (3, 4, 5)
 _SIZE = 8
-_EPOCHS = 4
+_UPDATES = 25_000  # training documents gone through, the same however many there are
 _RATE = 0.5
 _MIN_DOCUMENTS = 5  # an n-gram in fewer training documents than this is not learnt
 _CALIBRATION = 5  # every fifth training row sets the threshold and trains nothing
@@ -69,7 +69,7 @@ def _train(texts: list[str], labels: np.ndarray) -> np.ndarray:
     seen = np.full(len(known), 1e-8, np.float32)
     softmax, softmax_seen, offset = np.zeros((_SIZE, 2), np.float32), np.full((_SIZE, 2), 1e-8, np.float32), np.zeros(2)
     learnt = [k for k in range(len(rows)) if k % _CALIBRATION and len(rows[k])]
-    for _ in range(_EPOCHS):
+    for _ in range(-(-_UPDATES // max(1, len(learnt)))):
         for k in order.permutation(learnt):
             i, share = rows[k], np.float32(1 / len(rows[k]))
             mean = vectors[i].sum(axis=0) * share
