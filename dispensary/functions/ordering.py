@@ -4,9 +4,8 @@
 task. That is fine after a limit, where at most ``limit`` rows remain, and is
 what :func:`top_rows` does. For whole lists :func:`number_rows` sorts in a
 range-partitioned shuffle, tags rows with their partition and offset, pins
-the tagged rows (a checkpoint in the shared checkpoint folder when one is
-configured) so the tags are stable, and adds the row counts of earlier
-partitions. Only one row per
+the tagged rows in the shared checkpoint folder so the tags are stable, and
+adds the row counts of earlier partitions. Only one row per
 partition ever meets in one place.
 """
 
@@ -17,24 +16,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
-from dispensary.session import configured_checkpoint_dir
+from dispensary.session import checkpoint_dir
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Pin ``df`` so that later reads see the same rows in the same partitions.
+    """Pin ``df`` in the shared checkpoint folder.
 
-    With a shared checkpoint folder configured the frame is checkpointed
-    there, which also cuts its lineage; otherwise it is persisted to memory
-    and disk, and a lost block is rebuilt from the same shuffle output.
+    Later reads see the same rows in the same partitions, and the lineage ends
+    there.
     """
-    if configured_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

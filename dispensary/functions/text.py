@@ -5,20 +5,20 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space at either end, as Python's str.strip() removes it.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A decimal or exponent literal with an optional sign: '12.9', '1e2', '-0', '.5'.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A plain integer literal with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # year-month-day hour:minute:second, 4-digit year, 1 or 2 digits elsewhere.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-
-_BIGINT_LIMIT = 9.223372036854775807e18
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -35,18 +35,20 @@ def name_key(c: Column | str) -> Column:
     return F.lower(ustrip(c))
 
 
+def ascii_lower(c: Column) -> Column:
+    """A-Z in lower case; letters of other alphabets and accented ones stay as they are."""
+    return F.translate(c, ascii_uppercase, ascii_lowercase)
+
+
 def parse_quantity(c: Column | str) -> Column:
     """A number cell truncated toward zero, or NULL if unparsable or beyond bigint.
 
-    Integer literals are read exactly; others go through a double, as the
-    till and the import always did.
+    Nothing passes through a floating-point number, so long numbers stay exact.
     """
     s = ustrip(c)
-    as_double = s.try_cast("double")
-    from_double = F.when(F.abs(as_double) < F.lit(_BIGINT_LIMIT), as_double.cast("bigint"))
     return (
         F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
-        .when(s.rlike(NUMBER_PATTERN), from_double)
+        .when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,19)").try_cast("bigint"))
     )
 
 

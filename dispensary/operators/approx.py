@@ -23,7 +23,7 @@ from dispensary.functions.ordering import attach_single_row, top_rows
 
 TOP_ERROR = 0.001
 CONFIDENCE_Z = 6.0
-DISTINCT_RSD = 0.005
+SKETCH_BITS = 15  # 2^15 registers: a standard error of 0.6 percent
 
 
 def approx_top_products(
@@ -50,12 +50,12 @@ def approx_top_products(
     return top.select("position", "name", "units_estimate")
 
 
-def approx_monthly_distinct_products(invoices: DataFrame, lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_distinct_products(invoices: DataFrame, lines: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct products sold per 'yyyy-MM' month of sale."""
     sold = invoices.filter(F.col("sold_at").isNotNull()).select(
         "sale_id", F.date_format("sold_at", "yyyy-MM").alias("month")
     )
     joined = lines.select("sale_id", "product_id").join(sold, "sale_id")
     return joined.groupBy("month").agg(
-        F.approx_count_distinct("product_id", rsd).cast("bigint").alias("distinct_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", F.lit(bits))).cast("bigint").alias("distinct_estimate")
     )

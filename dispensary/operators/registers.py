@@ -38,7 +38,7 @@ def transaction_details(
     )
     joined = (
         chosen.join(items, "sale_id", "left")
-        .join(F.broadcast(staff.select(F.col("user_id").alias("cashier_id"), "username")), "cashier_id", "left")
+        .join(staff.select(F.col("user_id").alias("cashier_id"), "username"), "cashier_id", "left")
     )
     item_type = "array<struct<name:string,quantity:bigint,unit_price:decimal(18,4),subtotal:decimal(18,4)>>"
     nested = F.transform(
@@ -104,7 +104,7 @@ def receipts(
         ),
     ).cast(lines_type)
     joined = chosen.join(items, "sale_id", "left").join(
-        F.broadcast(staff.select(F.col("user_id").alias("cashier_id"), "username")), "cashier_id", "left"
+        staff.select(F.col("user_id").alias("cashier_id"), "username"), "cashier_id", "left"
     )
     return joined.select(
         "sale_id", "invoice_no",

@@ -145,7 +145,6 @@ def sales_summary_report(invoices: DataFrame, lines: DataFrame, products: DataFr
 def audit_trail(logs: DataFrame, staff: DataFrame, limit: int | None = AUDIT_LIMIT) -> DataFrame:
     """Newest audit entries with username, formatted time and an action class.
 
-    Staff has a small fixed bound, so it is broadcast to the log scan.
     """
     action = F.lower(F.col("action"))
     action_class = (
@@ -155,7 +154,7 @@ def audit_trail(logs: DataFrame, staff: DataFrame, limit: int | None = AUDIT_LIM
         .otherwise("other")
     )
     top = top_rows(logs, [F.col("created_at").desc_nulls_last(), F.col("log_id").desc()], limit)
-    named = top.join(F.broadcast(staff.select("user_id", "username")), "user_id", "left")
+    named = top.join(staff.select("user_id", "username"), "user_id", "left")
     return named.select(
         "position", "log_id",
         F.coalesce(F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"), F.lit("N/A")).alias("time"),

@@ -32,8 +32,6 @@ from pyspark.sql import functions as F
 from dispensary.functions.ordering import stable
 from dispensary.functions.text import peso, ustrip
 
-MAX_ROUNDS = 10_000
-
 
 def unique_events(events: DataFrame) -> DataFrame:
     """Each event once: redelivered copies share an event id and are identical."""
@@ -163,12 +161,12 @@ def _basket_lines(events: DataFrame, products: DataFrame) -> tuple[DataFrame, Da
     return baskets, lines
 
 
-def post_sales(events: DataFrame, products: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def post_sales(events: DataFrame, products: DataFrame) -> DataFrame:
     """Outcome of every paid basket, posted in pay order, all or nothing."""
-    return posting(events, products, max_rounds).outcomes
+    return posting(events, products).outcomes
 
 
-def posting(events: DataFrame, products: DataFrame, max_rounds: int = MAX_ROUNDS) -> PostingResult:
+def posting(events: DataFrame, products: DataFrame) -> PostingResult:
     baskets, lines = _basket_lines(events, products)
     # A basket whose total is not positive can never post, so it takes no stock.
     status = stable(baskets.select(
@@ -176,8 +174,11 @@ def posting(events: DataFrame, products: DataFrame, max_rounds: int = MAX_ROUNDS
     ))
     lines = stable(lines)
     order = ["pay_at", "basket_id"]
-    for _ in range(max_rounds):
-        staged = lines.join(status, "basket_id")
+    # A product whose whole demand fits its stock can never run short, so only lines of the others are judged.
+    wanted = lines.filter(F.col("total") > 0).groupBy("product_id").agg(F.sum("quantity").alias("_wanted"))
+    judged = stable(lines.join(wanted, "product_id").filter(F.col("_wanted") > F.col("stock")).drop("_wanted"))
+    while True:
+        staged = judged.join(status, "basket_id")
         taken_if_all = F.when(F.col("status").isin("open", "accepted"), F.col("quantity")).otherwise(0)
         taken_if_none = F.when(F.col("status") == "accepted", F.col("quantity")).otherwise(0)
         bounds = running_before(staged.withColumn("_most", taken_if_all), "product_id", "pay_day", order, "_most",
@@ -190,18 +191,18 @@ def posting(events: DataFrame, products: DataFrame, max_rounds: int = MAX_ROUNDS
         )
         new_status = status.join(verdict, "basket_id", "left").select(
             "basket_id",
-            F.when((F.col("status") == "open") & F.col("surely_fits"), F.lit("accepted"))
+            F.when((F.col("status") == "open") & F.coalesce("surely_fits", F.lit(True)), F.lit("accepted"))
             .when((F.col("status") == "open") & F.col("surely_short"), F.lit("short"))
             .otherwise(F.col("status")).alias("status"),
         )
         new_status = stable(new_status)
         open_left = new_status.filter(F.col("status") == "open").count()
-        status.unpersist()
         status = new_status
         if open_left == 0:
             break
-    else:
-        raise RuntimeError(f"baskets still undecided after {max_rounds} rounds")
+        # Products that no open basket wants any more have nothing left to decide.
+        undecided = judged.join(status.filter(F.col("status") == "open"), "basket_id").select("product_id").distinct()
+        judged = stable(judged.join(undecided, "product_id", "left_semi"))
     # Baskets that could never post: short if a line exceeds what accepted baskets left, else no items.
     final = lines.join(status, "basket_id")
     used = running_before(

@@ -9,8 +9,9 @@ are computed for, so results never depend on the wall clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dispensary.operators import alerts, approx, catalog, checks, dedup, forecast, ingest, registers, reports, sales, stock, till
+from dispensary.operators import alerts, approx, catalog, checks, dedup, forecast, ingest, management, registers, reports, sales, stock, till
 from dispensary.sources import exports, uploads
 from dispensary.sources.tables import Tables
 from dispensary.streaming import jobs as streams
@@ -376,3 +377,42 @@ def stream_sales_import(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_till_checkout(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_till_checkout(spark, root)
+
+
+# Jobs on products that stock requests name ----------------------------------
+
+def product_details(spark: SparkSession, root: str) -> DataFrame:
+    """Look up every product that a stock request names; some are not in the catalog."""
+    t = _t(spark, root)
+    return catalog.product_details(t.products, t.stock_requests.select("product_id"))
+
+
+def delete_products(spark: SparkSession, root: str) -> DataFrame:
+    """Delete the products that were written off as expired."""
+    t = _t(spark, root)
+    expired = t.stock_requests.filter(F.lower(F.trim("movement_type")) == "expired").select("product_id")
+    return stock.delete_products(expired, t.products, t.movements, t.invoice_lines)
+
+
+# Shop management ------------------------------------------------------------
+
+def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return management.stock_valuation(_t(spark, root).products)
+
+
+def cashier_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return management.cashier_daily_sales(t.invoices, t.invoice_lines, t.staff)
+
+
+def till_cash_up(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return management.till_cash_up(t.till_events, t.products)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return management.bought_together(_t(spark, root).invoice_lines)
+
+
+def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return management.reorder_suggestions(forecast_product_demand(spark, root), _t(spark, root).products)

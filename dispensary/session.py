@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock for timestamp_ntz arithmetic,
@@ -44,28 +46,20 @@ def build_session(
     return spark
 
 
-def configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder named by the session, or None when there is none."""
-    path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        spark.sparkContext.setCheckpointDir(path)
-        return spark.sparkContext.getCheckpointDir()
-    return None
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    Jobs that cut lineage or keep streaming progress write below it. It must be
-    set by whoever starts the session (``spark.checkpoint.dir``); a folder on
-    one machine's local disk would not survive losing that machine.
+    Jobs that cut lineage or keep streaming progress write below it. Whoever
+    starts a session on a cluster sets it (``spark.checkpoint.dir``), since a
+    folder on one machine would be lost with that machine. A local session
+    without one gets a fresh folder.
     """
-    path = configured_checkpoint_dir(spark)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running this job"
-        )
-    return path
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not context.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder before running this job")
+            path = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir()

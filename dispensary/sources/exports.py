@@ -98,6 +98,7 @@ def write_csv(
     (
         out.write.mode("errorifexists")
         .option("header", "true").option("escape", '"').option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
