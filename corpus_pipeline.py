@@ -10,12 +10,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.llm.common import checkpoint_folder, documents
+from dispensary.llm.common import documents
 from dispensary.llm.exact_dedup import drop_exact_duplicates
 from dispensary.llm.mixing import mix_documents
 from dispensary.llm.packing import default_tokenizer, pack_examples
 from dispensary.llm.simhash import drop_near_duplicates
 from dispensary.llm.toxicity import drop_toxic
+from dispensary.session import checkpoint_dir
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents stored under ``sf_dir``; each result is kept in the shared folder."""
-    folder = f"{checkpoint_folder(spark)}/corpus-{uuid4().hex}"
+    folder = f"{checkpoint_dir(spark)}/corpus-{uuid4().hex}"
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
