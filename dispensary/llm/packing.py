@@ -30,7 +30,7 @@ END = np.array([1], dtype="<u4").tobytes()
 SHORTEST = 64
 
 # What a task holds at a time: examples, tokens, and words with their ids.
-_EXAMPLES, _TOKENS, _WORDS = 2_000, 4_000_000, 1_500_000
+_EXAMPLES, _TOKENS, _WORDS = 2_000, 2_000_000, 400_000
 
 
 class Limits(NamedTuple):
