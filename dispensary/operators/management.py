@@ -85,7 +85,7 @@ def bought_together(lines: DataFrame) -> DataFrame:
 
 def reorder_suggestions(demand: DataFrame, products: DataFrame) -> DataFrame:
     """Products whose forecast demand exceeds their stock, with the shortfall in whole units."""
-    wanted = demand.groupBy("product_id").agg(F.sum("forecast").alias("demand"))
+    wanted = demand.groupBy("product_id").agg(F.sum("predicted_demand").alias("demand"))
     stock = F.greatest("quantity", F.lit(0))
     return (
         products.join(wanted, "product_id")
