@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,11 @@ SHORTEST = 64
 _EXAMPLES, _TOKENS, _WORDS = 2_000, 2_000_000, 400_000
 
 
+# Byte-level tokenizers write each byte as one printable character: bytes without one of their own follow from 256 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE)}
+
+
 class Limits(NamedTuple):
     """What one sequence may hold."""
 
@@ -60,7 +66,7 @@ class Piece(NamedTuple):
     end: int
 
 
-class _Words(dict):
+class _Words:
     """The ids of each word as little-endian 32-bit numbers.
 
     The tokenizer drops white space and joins nothing across it, so a text's
@@ -68,29 +74,40 @@ class _Words(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _WORDS:
-            self.clear()
-        self[word] = out = self._encode(word)
+        self.model = self.tokenizer.model  # every access to this property makes a new object
+        self.coded = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.known: dict[bytes, bytes] = {}
+
+    def _of(self, word: bytes) -> bytes:
+        out = self.known.get(word)
+        if out is None:
+            out = self._encode(word)
+            self.known[word] = out
         return out
 
     def _encode(self, word: bytes) -> bytes:
         """The tokenizer ignores letter case and parts punctuation from letters, so many words share the work."""
         if b"<|" not in word:
             if (lower := word.lower()) != word:
-                return self[lower]
-            if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-                return self[word[:-1]] + self[word[-1:]]
-            if word.isalpha():
-                return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], dtype="<u4").tobytes()
+                return self._of(lower)
+            text = word.decode("utf-8", "replace")
+            if text[-1:] in (".", ",") and text[-2:-1].isalpha():
+                return self._of(word[:-1]) + self._of(word[-1:])
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                letters = word.decode("latin-1").translate(_BYTE_LETTERS)
+                return b"".join([self.coded[t.id] for t in self.model.tokenize(letters)])
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return b"".join([self.coded[i] for i in ids])
 
     def ids(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
+        if len(self.known) >= _WORDS:
+            self.known.clear()
+        words = (text or "").encode("utf-8", "replace").split()
+        found = list(map(self.known.get, words))
+        if None in found:
+            found = [self._of(word) if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join(found)
 
 
 @cache
@@ -171,9 +188,9 @@ def pack_examples(
 
         def examples() -> Iterator[Example]:
             for batch in batches:
-                for doc_id, before, text in zip(*(column.to_pylist() for column in batch.columns)):
-                    start = words.ids(before)
-                    yield Example(doc_id, start + words.ids(text) + END, len(start) // 4)
+                for doc_id, before, text in zip(*batch.columns):  # one text at a time becomes a Python string
+                    start = words.ids(before.as_py())
+                    yield Example(doc_id.as_py(), start + words.ids(text.as_py()) + END, len(start) // 4)
 
         rows: list[tuple] = []
         first = TaskContext.get().partitionId() << 40
