@@ -89,13 +89,14 @@ class _Words:
     def _encode(self, word: bytes) -> bytes:
         """The tokenizer ignores letter case and parts punctuation from letters, so many words share the work."""
         if b"<|" not in word:
-            if (lower := word.lower()) != word:
-                return self._of(lower)
-            text = word.decode("utf-8", "replace")
+            lower = word.lower()
+            text = lower.decode("utf-8", "replace")
             if text[-1:] in (".", ",") and text[-2:-1].isalpha():
-                return self._of(word[:-1]) + self._of(word[-1:])
-            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-                letters = word.decode("latin-1").translate(_BYTE_LETTERS)
+                return self._of(lower[:-1]) + self._of(lower[-1:])
+            if lower != word:
+                return self._of(lower)
+            if text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
+                letters = text if text.isascii() else word.decode("latin-1").translate(_BYTE_LETTERS)
                 return b"".join([self.coded[t.id] for t in self.model.tokenize(letters)])
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return b"".join([self.coded[i] for i in ids])
