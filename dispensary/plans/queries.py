@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.operators import alerts, approx, catalog, checks, dedup, forecast, ingest, management, registers, reports, sales, stock, till
+from dispensary.operators import alerts, approx, audit, catalog, checks, dedup, forecast, ingest, management, registers, reports, sales, stock, till
 from dispensary.sources import exports, uploads
 from dispensary.sources.tables import Tables
 from dispensary.streaming import jobs as streams
@@ -365,6 +365,16 @@ def run_import(spark: SparkSession, root: str) -> DataFrame:
     return ingest.run_import(t.stock_upload, t.sales_upload, t.products, t.invoices, t.import_ledger)
 
 
+def rejected_upload_files(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.rejected_upload_files(t.stock_upload, t.sales_upload, t.import_ledger, t.invoices)
+
+
+def booking_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audit.booking_audit_rows(t.product_requests, register_products(spark, root), post_sales(spark, root))
+
+
 # Streaming ----------------------------------------------------------------
 
 def stream_stock_adjustments(spark: SparkSession, root: str) -> DataFrame:
