@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from dispensary.llm.mixing import mix_documents, mixture
 from dispensary.llm.packing import Limits, default_tokenizer, pack_examples
 from dispensary.llm.quality import quality_scores
-from dispensary.llm.search import terms, top_documents
+from dispensary.llm.search import search_similar, terms, top_documents
 from dispensary.llm.toxicity import toxicity_scores
 
 
@@ -82,6 +82,23 @@ def test_search_equals_scoring_everything(odd_docs, no_docs):
     assert top_documents(odd_docs, queries.where("false")).count() == top_documents(no_docs, queries).count() == 0
 
 
+def test_every_twentieth_document_is_a_query(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = [(r.doc_id, Counter(terms(r.text or ""))) for r in spark.read.parquet(f"{root}/documents.parquet").collect()]
+    asked = {doc_id: words for doc_id, words in docs if doc_id % 20 == 0 and words}
+    got = defaultdict(list)
+    for r in search_similar(spark, root).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.doc_id, r.score))
+    assert got.keys() == asked.keys() and len(asked) > 40
+    mean, df = sum(sum(c.values()) for _, c in docs) / len(docs), Counter(w for _, c in docs for w in c)
+    idf = {w: math.log(1 + (len(docs) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
+    norms = [1.2 * (0.25 + 0.75 * sum(c.values()) / mean) for _, c in docs]
+    for query_id in sorted(asked)[:10]:
+        query = asked[query_id]
+        scores = [sum(query[w] * idf[w] * c[w] * 2.2 / (c[w] + norm) for w in query.keys() & c.keys()) for (_, c), norm in zip(docs, norms)]
+        assert [s for _, s in got[query_id]] == pytest.approx(sorted(scores, reverse=True)[:10])
+
+
 @pytest.mark.parametrize("scores, label", [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_classifiers_on_held_out_labels(spark, odd_docs, no_docs, scores, label):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
