@@ -4,9 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their form. Words around them can reveal as much: a name that stands beside one
 address in most places where it is used tells who owns the address. The corpus
 shows which words do. A word discloses an entity when seeing the word leaves at
-most so many bits of doubt about the entity, and when it does so in several
-different surroundings, so that copies of one text prove nothing. Such words
-are reported around the entity as spans of kind ``term``.
+most so many bits of doubt about the entity, and when several texts agree.
+Copies of one text count once. Such words are reported wherever they stand, as spans of kind ``term``.
 """
 
 from __future__ import annotations
@@ -14,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm.common import SPACE, WORD, documents, pin, whole_text
+from dispensary.llm.common import SPACE, WORD, documents, pin, row_key, whole_text
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
 WINDOW = 5  # words on each side of an entity
-MIN_SURROUNDINGS = 3
+SEVERAL = 3  # texts that agree
 MAX_DOUBT_BITS = 1.0
 
 # Possessive and anchored forms of the plain patterns: they match the same text and never try a run twice.
@@ -29,8 +28,9 @@ _PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_BEFORE = rf"(?<![^\x20\x09-\x0D])(?:{WORD}+{SPACE}++){{0,{WINDOW}}}\z"
-_AFTER = rf"\A(?:{SPACE}++{WORD}+){{0,{WINDOW}}}"
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"  # not part of a word at its ends
+_BEFORE = rf"(?<![^\x20\x09-\x0D])(?:{WORD}+{SPACE}++){{0,{WINDOW}}}\p{{Punct}}{{0,9}}\z"
+_AFTER = rf"\A\p{{Punct}}*+(?:{SPACE}++{WORD}+){{0,{WINDOW}}}"
 
 _PLACE = "struct<start:int,end:int,value:string,before:string,after:string>"
 
@@ -78,11 +78,15 @@ def _located(found: Column, parts: Column) -> Column:
 
 
 def _entities(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, entities) per document, found by form; with up to WINDOW words on either side."""
+    """(doc_id, key_a, key_b, row, entities) per document, found by form; with up to WINDOW words on either side.
+
+    The keys are those of the text.
+    """
     rows = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), whole_text(docs).alias("text"))
     none = F.array().cast("array<string>")
+    key_a, key_b = row_key(F.col("text"))
     rows = rows.select(
-        "doc_id", "text",
+        "doc_id", "text", key_a.alias("key_a"), key_b.alias("key_b"),
         *(
             F.when(F.contains("text", F.lit(mark)), F.regexp_extract_all("text", F.lit(_PATTERNS[kind]), F.lit(0)))
             .otherwise(none).alias(kind)
@@ -91,7 +95,7 @@ def _entities(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(_PATTERNS["card"]), F.lit(0)).alias("card"),
     )
     rows = rows.select(
-        "doc_id",
+        "doc_id", "key_a", "key_b",
         *(F.col(kind) for kind in _PATTERNS),
         *(
             F.when(F.size(kind) > 0, F.split("text", pattern, -1)).otherwise(none).alias(f"{kind}_parts")
@@ -111,46 +115,48 @@ def _entities(docs: DataFrame) -> DataFrame:
         )
 
     everything = F.concat(*(of_kind(kind, order) for order, kind in enumerate(_PATTERNS)))
-    return rows.select("doc_id", F.monotonically_increasing_id().alias("row"), F.array_sort(everything).alias("entities"))
-
-
-def _surrounding_terms(entities: DataFrame) -> DataFrame:
-    """(row, entity, surroundings, term, start, end) for each word near an entity."""
-    each = entities.select("row", F.explode("entities").alias("e"))
-    sides = each.select(
-        "row",
-        F.lower("e.value").alias("entity"),
-        F.xxhash64("e.before", "e.after").alias("surroundings"),
-        F.explode(
-            F.array(
-                F.struct((F.col("e.start") - F.length("e.before")).alias("at"), F.col("e.before").alias("side")),
-                F.struct(F.col("e.end").alias("at"), F.col("e.after").alias("side")),
-            )
-        ).alias("s"),
-    )
-    words = sides.select(
-        "*", F.regexp_extract_all("s.side", F.lit(WORD), F.lit(0)).alias("words"), F.split("s.side", WORD, -1).alias("gaps")
-    )
-    placed = words.select("row", "entity", "surroundings", "s.at", F.explode(_located(F.col("words"), F.col("gaps"))).alias("w"))
-    return placed.select(
-        "row", "entity", "surroundings", F.lower("w.value").alias("term"),
-        (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"),
-    )
+    return rows.select("doc_id", "key_a", "key_b", F.monotonically_increasing_id().alias("row"), F.array_sort(everything).alias("entities"))
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term, doubt) for the words that give an entity away; doubt is in bits."""
-    pairs = near.groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("together"), F.countDistinct("surroundings").alias("different")
-    ).where(F.col("different") >= MIN_SURROUNDINGS)
-    words = docs.select(F.explode(F.split(F.lower(whole_text(docs)), f"{SPACE}+")).alias("word"))
-    used = words.groupBy("word").agg(F.count(F.lit(1)).alias("used"))
-    doubt = F.greatest(F.lit(0.0), F.log2(F.col("used") / F.col("together")))
+def _words(text: Column) -> Column:
+    """The different words of a text, without punctuation at their ends."""
+    words = F.transform(F.split(text, f"{SPACE}+"), lambda word: F.btrim(word, F.lit(_MARKS)))
+    return F.array_distinct(F.filter(words, lambda word: word != ""))
+
+
+def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
+    """(term) for the words that give an entity away."""
+    each = entities.select("row", "key_a", F.explode("entities").alias("e"))
+    each = each.select("row", "key_a", F.lower("e.value").alias("entity"), F.concat_ws(" ", "e.before", "e.after").alias("near"))
+    pairs = each.select("row", "key_a", "entity", F.explode(_words(F.lower("near"))).alias("term")).distinct()
+    pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"), F.countDistinct("key_a").alias("different"))
+    words = docs.select(F.explode(_words(F.lower(whole_text(docs)))).alias("term"))
+    used = words.groupBy("term").agg(F.count(F.lit(1)).alias("used"))
     return (
-        pairs.join(used, F.col("term") == F.col("word"))
-        .select("entity", "term", doubt.alias("doubt"))
-        .where(F.col("doubt") <= MAX_DOUBT_BITS)
+        pairs.where(F.col("different") >= SEVERAL)
+        .join(used, "term").where(F.log2(F.col("used") / F.col("together")) <= MAX_DOUBT_BITS)
+        .select("term").distinct()
+    )
+
+
+def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(key_a, key_b, terms) for each text that holds a disclosing word, with all places of such words."""
+    text = whole_text(docs)
+    words = docs.select(text.alias("text"), F.explode(_words(text)).alias("word"))
+    # Hashes of the terms are small enough for every task; the terms themselves settle which words are meant.
+    hashes = terms.select(F.xxhash64("term").alias("hash")).distinct()
+    held = words.join(F.broadcast(hashes), F.xxhash64(F.lower("word")) == F.col("hash"), "left_semi")
+    edge = r"[^\x20\x09-\x0D\p{Punct}]"
+    quoted = F.concat(F.lit(rf"(?<!{edge})\Q"), "word", F.lit(rf"\E(?!{edge})"))
+    parts = F.split("text", quoted, -1)
+    key_a, key_b = row_key(F.col("text"))
+    placed = held.select(key_a.alias("key_a"), key_b.alias("key_b"), "word", parts.alias("parts")).select(
+        "key_a", "key_b", F.lower("word").alias("term"),
+        _located(F.array_repeat("word", F.size("parts") - 1), F.col("parts")).alias("places"),
     )
+    spans = placed.join(terms, "term").select("key_a", "key_b", F.explode("places").alias("p"))
+    span = F.struct(F.col("p.start").alias("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("p.end").alias("end"))
+    return spans.groupBy("key_a", "key_b").agg(F.collect_set(span).alias("terms"))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -160,12 +166,10 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     empty and give no spans. One row per input row, repeated rows too.
     """
     entities = pin(_entities(docs))
-    near = _surrounding_terms(entities)
-    term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
-    terms = near.join(disclosing_terms(docs, near), ["entity", "term"]).groupBy("row").agg(F.collect_set(term).alias("terms"))
+    terms = _term_spans(docs, pin(disclosing_terms(docs, entities)))
     base = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["end"].alias("end")))
     spans = F.array_sort(F.concat(base, F.coalesce("terms", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
-    return entities.join(terms, "row", "left").select("doc_id", spans.alias("spans"))
+    return entities.join(terms, ["key_a", "key_b"], "left").select("doc_id", spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -50,6 +50,18 @@ def test_words_that_give_an_entity_away(spark):
     assert terms == {"Zebulon"}
 
 
+def disclosed(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.join(personal_spans(docs), "doc_id").orderBy("doc_id").collect()
+    return [[r.text[s.start : s.end] for s in r.spans if KINDS[s.kind] == "term"] for r in rows]
+
+
+def test_disclosing_words_are_found_everywhere(spark):
+    others = [f"note about item {'abcdefghijklmnopqrstuvwxyz'[i]} from nobody" for i in range(26)]
+    texts = [f"Zebulon <zeb@mail.example>, note about item {i} from nobody about item (Zebulon)" for i in "abc"]
+    assert disclosed(spark, [*texts, "note from Zebulon.", *others])[:5] == [["Zebulon"] * 2] * 3 + [["Zebulon"], []]
+
+
 def test_redaction(spark):
     spans = "array(struct(0 AS start, 4 AS kind, 3 AS end), struct(4 AS start, 0 AS kind, 11 AS end))"
     row = spark.sql(f"SELECT 'Zeb z@b.com said' AS text, {spans} AS spans")
