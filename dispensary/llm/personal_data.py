@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their form. Words around them can reveal as much: a name that stands beside one
 address in most places where it is used tells who owns the address. The corpus
 shows which words do. A word discloses an entity when seeing the word leaves at
-most so many bits of doubt about the entity, and when several texts agree.
-Copies of one text count once. Such words are reported wherever they stand, as spans of kind ``term``.
+most so many bits of doubt about the entity, and when several texts agree or
+chance would hardly bring the two together. Copies of one text count once. Such
+words are reported wherever they stand, as spans of kind ``term``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from dispensary.llm.common import SPACE, WORD, documents, pin, row_key, whole_te
 KINDS = ("email", "ip", "card", "phone", "term")
 
 WINDOW = 5  # words on each side of an entity
-SEVERAL = 3  # texts that agree
+SEVERAL = 3  # texts that agree; with fewer, chance must be unlikely
+MAX_CHANCE = 0.05
 MAX_DOUBT_BITS = 1.0
 
 # Possessive and anchored forms of the plain patterns: they match the same text and never try a run twice.
@@ -128,12 +130,15 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """(term) for the words that give an entity away."""
     each = entities.select("row", "key_a", F.explode("entities").alias("e"))
     each = each.select("row", "key_a", F.lower("e.value").alias("entity"), F.concat_ws(" ", "e.before", "e.after").alias("near"))
+    seen = each.groupBy("entity").agg(F.countDistinct("key_a").alias("seen"))
     pairs = each.select("row", "key_a", "entity", F.explode(_words(F.lower("near"))).alias("term")).distinct()
     pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"), F.countDistinct("key_a").alias("different"))
     words = docs.select(F.explode(_words(F.lower(whole_text(docs)))).alias("term"))
     used = words.groupBy("term").agg(F.count(F.lit(1)).alias("used"))
+    total = entities.select("key_a").distinct().count()
+    chance = F.pow(F.col("seen") / F.lit(max(1, total)), F.col("different"))
     return (
-        pairs.where(F.col("different") >= SEVERAL)
+        pairs.join(seen, "entity").where((F.col("different") >= SEVERAL) | (chance <= MAX_CHANCE))
         .join(used, "term").where(F.log2(F.col("used") / F.col("together")) <= MAX_DOUBT_BITS)
         .select("term").distinct()
     )

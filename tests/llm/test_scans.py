@@ -56,6 +56,11 @@ def disclosed(spark, texts):
     return [[r.text[s.start : s.end] for s in r.spans if KINDS[s.kind] == "term"] for r in rows]
 
 
+def test_one_text_is_enough_where_chance_is_unlikely(spark):
+    others = [f"note about item {'abcdefghijklmnopqrstuvwxyz'[i]} from nobody" for i in range(26)]
+    assert disclosed(spark, ["note from Zebulon zeb@mail.example about item", *others]) == [["Zebulon"], *[[]] * 26]
+
+
 def test_disclosing_words_are_found_everywhere(spark):
     others = [f"note about item {'abcdefghijklmnopqrstuvwxyz'[i]} from nobody" for i in range(26)]
     texts = [f"Zebulon <zeb@mail.example>, note about item {i} from nobody about item (Zebulon)" for i in "abc"]
