@@ -155,11 +155,13 @@ def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
     quoted = F.concat(F.lit(rf"(?<!{edge})\Q"), "word", F.lit(rf"\E(?!{edge})"))
     parts = F.split("text", quoted, -1)
     key_a, key_b = row_key(F.col("text"))
-    placed = held.select(key_a.alias("key_a"), key_b.alias("key_b"), "word", parts.alias("parts")).select(
+    # Pinned, since the optimizer would copy these expressions into each other many times over.
+    held = pin(held.select(key_a.alias("key_a"), key_b.alias("key_b"), "word", parts.alias("parts")))
+    placed = held.select(
         "key_a", "key_b", F.lower("word").alias("term"),
         _located(F.array_repeat("word", F.size("parts") - 1), F.col("parts")).alias("places"),
     )
-    spans = placed.join(terms, "term").select("key_a", "key_b", F.explode("places").alias("p"))
+    spans = pin(placed).join(terms, "term").select("key_a", "key_b", F.explode("places").alias("p"))
     span = F.struct(F.col("p.start").alias("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("p.end").alias("end"))
     return spans.groupBy("key_a", "key_b").agg(F.collect_set(span).alias("terms"))
 
