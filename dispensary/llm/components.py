@@ -61,3 +61,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = up.groupBy("a").agg(F.min("b").alias("m"))
         moved = up.join(down, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = pin(moved.union(down.select("a", F.col("m").alias("b"))).distinct())
+
+
+def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group, where a few groups may hold most rows.
+
+    ``groups`` has one row per ``key``, with its number of rows in ``size``.
+    Groups with more than a thousandth of all rows, of which there are fewer
+    than a thousand, are broadcast, so that their rows need not meet in one task.
+    """
+    groups = pin(groups)
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    small = groups.where(F.col(size) * 1000 <= total)
+    rest = rows.join(large.select(key), key, "left_anti")
+    return rows.join(large, key).unionByName(rest.join(small, key))
