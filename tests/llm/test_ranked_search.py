@@ -40,22 +40,22 @@ def test_odd_rows_and_blocks_of_queries(spark, odd_docs, no_docs, monkeypatch):
 
 
 def test_blocks_are_skipped_without_loss():
-    """Forty topics, with a few documents in each that dwell on it."""
+    """Forty topics and a few common words of little weight: what shares only those with a query needs no reading."""
     rng = np.random.default_rng(2)
     topics = rng.integers(0, 40, 3000)
-    rows = [np.unique(np.concatenate([rng.integers(t * 20, t * 20 + 20, 12), rng.integers(0, 900, 6)])) for t in topics]
+    rows = [np.unique(np.concatenate([rng.integers(t * 20, t * 20 + 20, 12), rng.integers(800, 810, 6)])) for t in topics]
     held, term = np.array([len(r) for r in rows]), np.concatenate(rows)
-    weight = rng.integers(1, 1000, len(term)) * np.repeat(np.where(np.arange(3000) % 6, 1, 5), held)
-    shard = Shard(np.arange(3000), held, term, weight, 900)
+    weight = rng.integers(1, 1000, len(term)) // np.where(term < 800, 1, 20) + 1
+    shard = Shard(np.arange(3000), held, term, weight, 810)
     assert sorted(np.concatenate(blocks_of_similar(shard.points, 32)).tolist()) == list(range(3000))
-    dense = np.zeros((3000, 900), np.int64)
+    dense = np.zeros((3000, 810), np.int64)
     dense[np.repeat(np.arange(3000), held), term] = weight
     met = 0
     for topic in range(40):
-        asked, times = np.arange(topic * 20, topic * 20 + 15), rng.integers(1, 3, 15)
+        asked, times = np.append(np.arange(topic * 20, topic * 20 + 15), [800, 805]), rng.integers(1, 3, 17)
         best = []
         shard.search(asked, times, best, 10)
         scores = dense[:, asked] @ times
         assert sorted((-s, -d) for s, d in best) == sorted(zip((-scores).tolist(), range(3000)))[:10]
         met += int((scores > 0).sum())
-    assert shard.compared < met / 2
+    assert shard.compared < met / 10
