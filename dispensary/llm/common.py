@@ -41,6 +41,11 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def light(df: DataFrame, most: int = 300_000) -> DataFrame:
+    """``df``, marked to be broadcast in a join if it has no more than ``most`` rows. It should be pinned and narrow."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """The given names, each lengthened until ``df`` has no column of that name."""
     taken = {c.lower() for c in df.columns}

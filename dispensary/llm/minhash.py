@@ -8,8 +8,9 @@ form bands, and documents that agree in a band share a bucket.
 
 The members of a bucket are tied to hubs and not to one another, so a bucket of
 n near copies gives n - 1 pairs. Every pair is confirmed on the full shingle
-sets. Where a bucket still holds documents that nothing connects, those outside
-the hub's component meet the others of similar length, so that no link is lost.
+sets. Where a bucket still holds documents that nothing connects, its members are
+tied to several other hubs. What is outside the first component even then meets
+the others of similar length and signature, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -20,21 +21,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm.common import documents, pin, row_key, whole_text
+from dispensary.llm.common import documents, light, pin, row_key, whole_text
 from dispensary.llm.components import attach, connected_components
 
 SHINGLE = 2
 PERCENT = 80
 
-BINS, BANDS, ROWS = 512, 64, 6  # a pair at the threshold shares no bucket less than once in 100 million times
-SALTS = 32
+BINS, BANDS, ROWS = 256, 40, 5  # a pair at the threshold shares no bucket about once in 8 million times
+SALTS, HUBS = 32, 8
+
+_HELD_SETS = 512  # shingle sets that a task compares others with
+_TRIES = 8  # other bins that an empty one asks before all are searched
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # for bytes.translate(): A-Z become a-z
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-_REMEMBERED = 200_000  # words whose hashes a task keeps
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -44,15 +47,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingle_set(text: str, hashes: dict[bytes, int], shingle: int = SHINGLE) -> np.ndarray:
+def shingle_set(text: str, shingle: int = SHINGLE) -> np.ndarray:
     """The distinct word shingles of ``text`` as sorted 64-bit hashes.
 
     A-Z are lower-cased. Fewer words than a shingle form one shingle; no words form none.
@@ -60,12 +55,13 @@ def shingle_set(text: str, hashes: dict[bytes, int], shingle: int = SHINGLE) ->
     words = text.encode("utf-8", "surrogatepass").translate(_LOWER).split()
     if not words:
         return np.empty(0, np.uint64)
-    one = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    one = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(shingle, len(words))
     joined = one[: len(one) - width + 1]
     for i in range(1, width):
         joined = _mix(joined) + one[i : len(one) - width + 1 + i]
-    return np.unique(_mix(joined + np.uint64(width)))
+    joined = np.sort(_mix(joined + np.uint64(width)))
+    return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
 # For each bin, the order in which it looks for a value in the others.
@@ -79,9 +75,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     filled = np.diff(first, append=len(shingles)) > 0
     source = np.arange(BINS)
     empty = np.flatnonzero(~filled)
-    if len(empty):
-        others = _OTHERS[empty]
-        source[empty] = others[np.arange(len(empty)), filled[others].argmax(axis=1)]
+    for others in _OTHERS[:, :_TRIES], _OTHERS:
+        asked = others[empty]
+        answers = filled[asked]
+        source[empty] = asked[np.arange(len(empty)), answers.argmax(axis=1)]
+        empty = empty[~answers.any(axis=1)]
+        if not len(empty):
+            break
     return shingles[first[source]]
 
 
@@ -94,30 +94,46 @@ def _buckets(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _bits(signatures: np.ndarray) -> np.ndarray:
+    """One bit per bin of each signature, 64 to a number."""
+    bits = _mix(signatures + np.arange(BINS, dtype=np.uint64)) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+
+
+def _most_unlike(percent: int) -> int:
+    """How many bits may differ between two sets that share ``percent`` of their shingles: six deviations above the mean."""
+    unlike = (1 - percent / 100) / 2
+    return int(BINS * unlike + 6 * (BINS * unlike * (1 - unlike)) ** 0.5) + 1
+
+
 def _signed(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, key_a, key_b, n_shingles, digest, buckets) per document.
+    """(doc_id, key_a, key_b, n_shingles, digest, buckets, bits) per document.
 
-    The keys identify the row and the digest its shingle set; documents without words have no buckets.
+    The keys identify the row and the digest its shingle set; documents without words have no buckets or bits.
     """
 
+    def lists(sizes: list[int], values: np.ndarray) -> pa.Array:
+        ends = np.cumsum([0, *(values.shape[1] * (size > 0) for size in sizes)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.ravel()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
             sizes, digests, signatures = [], [], []
-            for text in batch.column("text"):
-                found = shingle_set(text.as_py(), hashes, shingle)
+            for text in batch.column("text").to_pylist():
+                found = shingle_set(text, shingle)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 if len(found):
                     signatures.append(signature(found))
-            keys = _buckets(np.array(signatures)) if signatures else np.empty(0, np.int64)
-            ends = np.cumsum([0, *(BANDS * (size > 0) for size in sizes)])
-            buckets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
-            columns = [*(batch.column(i) for i in range(3)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), buckets]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key_a", "key_b", "n_shingles", "digest", "buckets"])
+            found = np.array(signatures, np.uint64).reshape(-1, BINS)
+            columns = [*(batch.column(i) for i in range(3)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+            columns += [lists(sizes, _buckets(found)), lists(sizes, _bits(found))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key_a", "key_b", "n_shingles", "digest", "buckets", "bits"])
 
     texts = _keyed(docs)
-    return texts.mapInArrow(run, "doc_id long, key_a long, key_b long, n_shingles long, digest binary, buckets array<long>")
+    return texts.mapInArrow(
+        run, "doc_id long, key_a long, key_b long, n_shingles long, digest binary, buckets array<long>, bits array<long>"
+    )
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -126,61 +142,96 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), keys[0].alias("key_a"), keys[1].alias("key_b"), text.alias("text"))
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that tie the members of each bucket to a hub.
+def _stars(members: DataFrame, hubs: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that tie the members of each bucket to a hub, unless they have the same ``root``.
 
-    Buckets are split by salt: members are tied to the hub of their part, and these hubs to one another.
+    Buckets are split by salt: members are tied to the hub of their part, and
+    these hubs to one another. Which member is a hub is drawn in ``hubs`` ways,
+    so one that shares many buckets with others meets about as many of them.
     """
-    parts = members.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
-    local = parts.groupBy("bucket", "salt").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n"))
-    inner = parts.join(local.where("n > 1"), ["bucket", "salt"]).select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    chief = local.groupBy("bucket").agg(F.min("hub").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    outer = local.join(chief.drop("n"), "bucket").select("a", F.col("hub").alias("b"))
-    return inner.union(outer).where("a < b").distinct()
+    order = F.struct(F.xxhash64("id", F.pmod("bucket", F.lit(hubs))), "id", "root").alias("order")
+    parts = members.select("bucket", "id", "root", order, F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt"))
+    local = parts.groupBy("bucket", "salt").agg(F.min("order").alias("hub"))
+    chief = local.groupBy("bucket").agg(F.min("hub").alias("chief"))
+    inner = parts.join(local, ["bucket", "salt"]).select("hub", F.col("order").alias("other"))
+    outer = local.join(chief, "bucket").select(F.col("chief").alias("hub"), F.col("hub").alias("other"))
+    pairs = inner.union(outer).where("hub.root <> other.root")
+    return pairs.select(F.least("hub.id", "other.id").alias("a"), F.greatest("hub.id", "other.id").alias("b")).distinct().withColumn("near", F.col("a"))
 
 
-def _strangers(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a bucket but no component and are near enough in size."""
+def _each_salt() -> Column:
+    return F.explode(F.lit(list(range(SALTS))).cast("array<long>")).alias("salt")
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of the buckets that ``links`` leave in several components, with ``root`` and the bucket's ``main`` one."""
+    roots = connected_components(links)
     placed = members.join(roots, members["id"] == roots["node"], "left").select(
-        "bucket", "id", "n", F.coalesce("root", "id").alias("root"), F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt")
+        "bucket", "id", "n", "bits", F.coalesce(roots["root"], "id").alias("root"), F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("main"), F.max("root").alias("other"), F.count(F.lit(1)).alias("size"))
-    salts = F.explode(F.lit(list(range(SALTS))).cast("array<long>")).alias("salt")
-    mixed = mixed.where("main <> other AND size > 2").select("bucket", "main", salts)  # the stars have compared pairs
-    placed = pin(placed.join(mixed, ["bucket", "salt"]))
-    outside = placed.where("root <> main").select(
-        "bucket", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("root").alias("x_root"), salts
-    )
-    apart = "root <> x_root AND (root = main OR id < x)"
-    near = F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * percent
-    met = placed.join(outside, ["bucket", "salt"]).where(apart).where(near)
-    return met.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("main"), F.max("root").alias("other")).where("main <> other")
+    return pin(placed.join(mixed.select("bucket", "main", _each_salt()), ["bucket", "salt"]))
+
+
+def _strangers(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, that share a bucket but no component and are near enough in size and signature.
+
+    ``near`` is a component that both share buckets with.
+    """
+    outside = apart.where("root <> main").select("bucket", _each_salt(), *(F.col(c).alias(f"x_{c}") for c in ("id", "n", "bits", "root")))
+    once = "root <> x_root AND (root = main OR id < x_id)"
+    size = F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * percent
+    unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x_bits")[i])) for i in range(BINS // 64))
+    met = apart.join(outside, ["bucket", "salt"]).where(once).where(size).where(unlike <= _most_unlike(percent))
+    return met.groupBy(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).agg(F.min("main").alias("near"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
+def _full_sets(ids: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """(id, shingles) of the sets with the given ``ids``, from the text of one of their documents."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
         for batch in batches:
-            found = [shingle_set(text, hashes, shingle).tobytes() for text in batch["text"]]
+            found = [shingle_set(text, shingle).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "shingles": found})
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pd.Series(out, dtype=bool)
+    asked = light(pin(ids.distinct().join(sets.select("id", "key_a", "key_b"), "id")))
+    texts = _keyed(docs).join(asked, ["key_a", "key_b"]).select("id", "text")
+    return pin(texts.mapInPandas(run, "id long, shingles binary").dropDuplicates(["id"]))
+
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "key_a", "key_b"), "id")
-    texts = _keyed(docs).join(asked, ["key_a", "key_b"]).dropDuplicates(["id"]).select("id", "text")
-    full = pin(texts.mapInPandas(run, "id long, shingles binary"))
-    for side in "b", "a":
-        pairs = pairs.join(full.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    return pin(pairs.where(similar("set_a", "set_b")).select("a", "b"))
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Pairs that are equal in ``near`` are compared in blocks: a task holds some
+    hundred sets and lets their partners pass by, so a set travels once per
+    block and not once per pair.
+    """
+    parts = 1 + pairs.select("a").distinct().count() // _HELD_SETS
+    block = F.xxhash64("near", F.pmod(F.xxhash64("a"), F.lit(parts))).alias("block")
+    blocks = pairs.select(block, "a", "b")
+    held = blocks.select("block", F.col("a").alias("id")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+    passing = blocks.groupBy("block", F.col("b").alias("id")).agg(F.collect_list("a").alias("partners"))
+    rows = held.union(passing).join(full, "id").repartition("block").sortWithinPartitions("block", F.col("partners").isNotNull())
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, sets = None, {}
+        for batch in batches:
+            out = []
+            for block, i, partners, shingles in zip(batch["block"], batch["id"], batch["partners"], batch["shingles"]):
+                if block != current:
+                    current, sets = block, {}
+                right = np.frombuffer(shingles, np.uint64)
+                if partners is None:
+                    sets[i] = right
+                    continue
+                for a in partners.tolist():
+                    left = sets[a]
+                    common = int(np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left))
+                    if 100 * common >= percent * (len(left) + len(right) - common):
+                        out.append((a, i))
+            yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return pin(rows.select("block", "id", "partners", "shingles").mapInPandas(run, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -196,15 +247,23 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
     """
     rows = pin(_signed(docs, shingle))
     sets = rows.where("n_shingles > 0").groupBy("digest").agg(
-        F.min(F.struct("key_a", "key_b")).alias("key"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets"),
+        F.min(F.struct("key_a", "key_b")).alias("key"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets"), F.first("bits").alias("bits"),
         F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"),
     )
     sets = pin(sets.select(F.monotonically_increasing_id().alias("id"), "*", "key.*").drop("key"))
-    members = sets.select("id", "n", F.explode("buckets").alias("bucket"))
-
-    links = _confirmed(pin(_stars(members)), sets, docs, shingle, percent)
-    apart = pin(_strangers(members, connected_components(links), percent))
-    links = links.union(_confirmed(apart, sets, docs, shingle, percent))
+    members = sets.select("id", "n", "bits", F.explode("buckets").alias("bucket"))
+
+    # Most buckets have one member and most others two, which the smallest and largest id tell.
+    shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count(F.lit(1)).alias("size"))
+    shared = pin(shared.where("size > 1"))
+    crowded = pin(members.join(light(shared.where("size > 2").select("bucket")), "bucket").withColumn("root", F.col("id")))
+    pairs = pin(shared.where("size = 2").select("a", "b", F.col("a").alias("near")).union(_stars(crowded, 1)).distinct())
+
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), sets, docs, shingle)
+    links = _confirmed(pairs, full, percent)
+    apart = _apart(crowded, links)
+    links = links.union(_confirmed(pin(_stars(apart, HUBS)), full, percent))
+    links = links.union(_confirmed(pin(_strangers(_apart(apart, links), percent)), full, percent))
 
     roots = connected_components(links)
     grouped = pin(sets.join(roots, sets["id"] == roots["node"], "left").select(

@@ -67,12 +67,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert similar_documents(no_docs).count() == 0
 
 
-def test_signatures_agree_as_often_as_the_sets(spark):
+def test_signatures_agree_as_often_as_the_sets():
     """Bins agree in about the share that two sets have in common, with few shingles too."""
-    hashes = {b"%d" % i: int(h) for i, h in enumerate(np.random.default_rng(1).integers(0, 2**63, 4000))}
     for size in (10, 1000):
         shares = []
         for start in range(0, 1000, 20):
-            left, right = (shingle_set(" ".join(map(str, range(start + s, start + s + size + 1))), hashes) for s in (0, size // 10))
+            left, right = (shingle_set(" ".join(map(str, range(start + s, start + s + size + 1)))) for s in (0, size // 10))
             shares.append((signature(left) == signature(right)).mean())
         assert abs(np.mean(shares) - 0.9 / 1.1) < 0.04
