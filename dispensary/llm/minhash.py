@@ -9,8 +9,9 @@ form bands, and documents that agree in a band share a bucket.
 The members of a bucket are tied to hubs and not to one another, so a bucket of
 n near copies gives n - 1 pairs. Every pair is confirmed on the full shingle
 sets. Where a bucket still holds documents that nothing connects, its members are
-tied to several other hubs. What is outside the first component even then meets
-the others of similar length and signature, so that no link is lost.
+tied to several other hubs. What even then stays outside the first component is
+compared with all others there, block by block within a task, so that no link is
+lost and no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -94,10 +95,10 @@ def _buckets(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _bits(signatures: np.ndarray) -> np.ndarray:
-    """One bit per bin of each signature, 64 to a number."""
-    bits = _mix(signatures + np.arange(BINS, dtype=np.uint64)) & np.uint64(1)
-    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit per value of the set's signature, 64 to a number."""
+    bits = _mix(signature(shingles) + np.arange(BINS, dtype=np.uint64)) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
 def _most_unlike(percent: int) -> int:
@@ -107,15 +108,11 @@ def _most_unlike(percent: int) -> int:
 
 
 def _signed(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, key_a, key_b, n_shingles, digest, buckets, bits) per document.
+    """(doc_id, key_a, key_b, n_shingles, digest, buckets) per document.
 
-    The keys identify the row and the digest its shingle set; documents without words have no buckets or bits.
+    The keys identify the row and the digest its shingle set; documents without words have no buckets.
     """
 
-    def lists(sizes: list[int], values: np.ndarray) -> pa.Array:
-        ends = np.cumsum([0, *(values.shape[1] * (size > 0) for size in sizes)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.ravel()))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, signatures = [], [], []
@@ -125,15 +122,14 @@ def _signed(docs: DataFrame, shingle: int) -> DataFrame:
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 if len(found):
                     signatures.append(signature(found))
-            found = np.array(signatures, np.uint64).reshape(-1, BINS)
-            columns = [*(batch.column(i) for i in range(3)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
-            columns += [lists(sizes, _buckets(found)), lists(sizes, _bits(found))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key_a", "key_b", "n_shingles", "digest", "buckets", "bits"])
+            keys = _buckets(np.array(signatures, np.uint64).reshape(-1, BINS))
+            ends = np.cumsum([0, *(BANDS * (size > 0) for size in sizes)])
+            buckets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
+            columns = [*(batch.column(i) for i in range(3)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), buckets]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key_a", "key_b", "n_shingles", "digest", "buckets"])
 
     texts = _keyed(docs)
-    return texts.mapInArrow(
-        run, "doc_id long, key_a long, key_b long, n_shingles long, digest binary, buckets array<long>, bits array<long>"
-    )
+    return texts.mapInArrow(run, "doc_id long, key_a long, key_b long, n_shingles long, digest binary, buckets array<long>")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -156,7 +152,7 @@ def _stars(members: DataFrame, hubs: int) -> DataFrame:
     inner = parts.join(local, ["bucket", "salt"]).select("hub", F.col("order").alias("other"))
     outer = local.join(chief, "bucket").select(F.col("chief").alias("hub"), F.col("hub").alias("other"))
     pairs = inner.union(outer).where("hub.root <> other.root")
-    return pairs.select(F.least("hub.id", "other.id").alias("a"), F.greatest("hub.id", "other.id").alias("b")).distinct().withColumn("near", F.col("a"))
+    return pairs.select(F.least("hub.id", "other.id").alias("a"), F.greatest("hub.id", "other.id").alias("b")).distinct()
 
 
 def _each_salt() -> Column:
@@ -167,25 +163,12 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members of the buckets that ``links`` leave in several components, with ``root`` and the bucket's ``main`` one."""
     roots = connected_components(links)
     placed = members.join(roots, members["id"] == roots["node"], "left").select(
-        "bucket", "id", "n", "bits", F.coalesce(roots["root"], "id").alias("root"), F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt")
+        "bucket", "id", F.coalesce(roots["root"], "id").alias("root"), F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt")
     )
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("main"), F.max("root").alias("other")).where("main <> other")
     return pin(placed.join(mixed.select("bucket", "main", _each_salt()), ["bucket", "salt"]))
 
 
-def _strangers(apart: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b), a < b, that share a bucket but no component and are near enough in size and signature.
-
-    ``near`` is a component that both share buckets with.
-    """
-    outside = apart.where("root <> main").select("bucket", _each_salt(), *(F.col(c).alias(f"x_{c}") for c in ("id", "n", "bits", "root")))
-    once = "root <> x_root AND (root = main OR id < x_id)"
-    size = F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * percent
-    unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x_bits")[i])) for i in range(BINS // 64))
-    met = apart.join(outside, ["bucket", "salt"]).where(once).where(size).where(unlike <= _most_unlike(percent))
-    return met.groupBy(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).agg(F.min("main").alias("near"))
-
-
 def _full_sets(ids: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
     """(id, shingles) of the sets with the given ``ids``, from the text of one of their documents."""
 
@@ -199,39 +182,71 @@ def _full_sets(ids: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int) -
     return pin(texts.mapInPandas(run, "id long, shingles binary").dropDuplicates(["id"]))
 
 
-def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
+def _compared(held: DataFrame, passing: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets, one held and one passing in the same ``block``, that are similar enough in full.
 
-    Pairs that are equal in ``near`` are compared in blocks: a task holds some
-    hundred sets and lets their partners pass by, so a set travels once per
-    block and not once per pair.
+    Both have ``block``, ``id`` and ``root``. A task holds the sets of a block
+    and lets the others pass by, so a set travels once per block and not once
+    per pair. Sets of one root are not compared. Passing sets have ``partners``,
+    the held ones to compare with, or null for all.
     """
-    parts = 1 + pairs.select("a").distinct().count() // _HELD_SETS
-    block = F.xxhash64("near", F.pmod(F.xxhash64("a"), F.lit(parts))).alias("block")
-    blocks = pairs.select(block, "a", "b")
-    held = blocks.select("block", F.col("a").alias("id")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
-    passing = blocks.groupBy("block", F.col("b").alias("id")).agg(F.collect_list("a").alias("partners"))
-    rows = held.union(passing).join(full, "id").repartition("block").sortWithinPartitions("block", F.col("partners").isNotNull())
+    rows = held.withColumn("partners", F.lit(None).cast("array<long>")).withColumn("passes", F.lit(False))
+    rows = rows.unionByName(passing.withColumn("passes", F.lit(True))).join(full, "id")
+    rows = rows.repartition("block").sortWithinPartitions("block", "passes")
+    most_unlike = _most_unlike(percent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, sets = None, {}
+        current = None
         for batch in batches:
             out = []
-            for block, i, partners, shingles in zip(batch["block"], batch["id"], batch["partners"], batch["shingles"]):
-                if block != current:
-                    current, sets = block, {}
-                right = np.frombuffer(shingles, np.uint64)
-                if partners is None:
-                    sets[i] = right
+            for row in batch.itertuples(index=False):
+                if row.block != current:
+                    current, places, ids, roots, sets, seen = row.block, {}, [], [], [], None
+                other = np.frombuffer(row.shingles, np.uint64)
+                if not row.passes:
+                    places[row.id] = len(ids)
+                    ids.append(row.id)
+                    roots.append(row.root)
+                    sets.append(other)
                     continue
-                for a in partners.tolist():
-                    left = sets[a]
-                    common = int(np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left))
-                    if 100 * common >= percent * (len(left) + len(right) - common):
-                        out.append((a, i))
+                if row.partners is not None:
+                    chosen = [places[a] for a in row.partners.tolist()]
+                else:
+                    seen = seen or (np.array(roots), np.array([len(x) for x in sets]), np.array([_bits(x) for x in sets]))
+                    near = np.minimum(seen[1], len(other)) * 100 >= np.maximum(seen[1], len(other)) * percent
+                    near &= np.bitwise_count(seen[2] ^ _bits(other)).sum(axis=1) <= most_unlike
+                    chosen = np.flatnonzero(near & (seen[0] != row.root)).tolist()
+                for i in chosen:
+                    common = int(np.count_nonzero(other.take(np.searchsorted(other, sets[i]), mode="clip") == sets[i]))
+                    if 100 * common >= percent * (len(sets[i]) + len(other) - common):
+                        out.append((ids[i], row.id))
             yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    return pin(rows.select("block", "id", "partners", "shingles").mapInPandas(run, "a long, b long"))
+    return pin(rows.select("block", "id", "root", "partners", "passes", "shingles").mapInPandas(run, "a long, b long"))
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough; ``a`` may be the hub of many."""
+    block = F.col("a").alias("block")
+    held = pairs.select(block, F.col("a").alias("id"), F.col("a").alias("root")).distinct()
+    passing = pairs.select(block, F.col("b").alias("id"), F.col("b").alias("root"), F.array("a").alias("partners"))
+    return _compared(held, passing, full, percent)
+
+
+def _strangers(apart: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets that share a bucket but no component.
+
+    Around each ``main`` component, the sets outside it are dealt into blocks,
+    and all sets of its buckets pass every block.
+    """
+    around = pin(apart.select("main", "id", "root").distinct())
+    outside = around.where("root <> main")
+    parts = outside.groupBy("main").agg((1 + F.floor(F.count(F.lit(1)) / _HELD_SETS)).alias("parts"))
+    parts = light(pin(parts))
+    held = outside.join(parts, "main").select(F.xxhash64("main", F.pmod(F.xxhash64("id"), "parts")).alias("block"), "id", "root")
+    every = around.join(parts, "main").select("main", "id", "root", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    passing = every.select(F.xxhash64("main", "part").alias("block"), "id", "root", F.lit(None).cast("array<long>").alias("partners"))
+    return _compared(held, passing, full, percent)
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -247,23 +262,23 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
     """
     rows = pin(_signed(docs, shingle))
     sets = rows.where("n_shingles > 0").groupBy("digest").agg(
-        F.min(F.struct("key_a", "key_b")).alias("key"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets"), F.first("bits").alias("bits"),
+        F.min(F.struct("key_a", "key_b")).alias("key"), F.first("buckets").alias("buckets"),
         F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"),
     )
     sets = pin(sets.select(F.monotonically_increasing_id().alias("id"), "*", "key.*").drop("key"))
-    members = sets.select("id", "n", "bits", F.explode("buckets").alias("bucket"))
+    members = sets.select("id", F.explode("buckets").alias("bucket"))
 
     # Most buckets have one member and most others two, which the smallest and largest id tell.
     shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count(F.lit(1)).alias("size"))
     shared = pin(shared.where("size > 1"))
     crowded = pin(members.join(light(shared.where("size > 2").select("bucket")), "bucket").withColumn("root", F.col("id")))
-    pairs = pin(shared.where("size = 2").select("a", "b", F.col("a").alias("near")).union(_stars(crowded, 1)).distinct())
+    pairs = pin(shared.where("size = 2").select("a", "b").union(_stars(crowded, 1)).distinct())
 
     full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), sets, docs, shingle)
     links = _confirmed(pairs, full, percent)
     apart = _apart(crowded, links)
     links = links.union(_confirmed(pin(_stars(apart, HUBS)), full, percent))
-    links = links.union(_confirmed(pin(_strangers(_apart(apart, links), percent)), full, percent))
+    links = links.union(_strangers(_apart(apart, links), full, percent))
 
     roots = connected_components(links)
     grouped = pin(sets.join(roots, sets["id"] == roots["node"], "left").select(
