@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensary.functions.ordering import stable
-from dispensary.functions.text import peso, ustrip
+from dispensary.functions.text import ustrip
 
 
 def unique_events(events: DataFrame) -> DataFrame:
@@ -39,10 +39,12 @@ def unique_events(events: DataFrame) -> DataFrame:
 
 
 def sku_lookup(products: DataFrame) -> DataFrame:
-    """Matching key of each code (trimmed, lower case) and its product, lowest id first."""
-    return products.groupBy(F.lower(ustrip("sku")).alias("code_key")).agg(
-        F.min("product_id").alias("product_id")
-    )
+    """Matching key of each code (trimmed, lower case) and its product.
+
+    Where several products match, the first by ``precedence`` counts if there is such a column, else the lowest id.
+    """
+    first = F.min_by("product_id", "precedence") if "precedence" in products.columns else F.min("product_id")
+    return products.groupBy(F.lower(ustrip("sku")).alias("code_key")).agg(first.alias("product_id"))
 
 
 def _matched_events(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -87,9 +89,24 @@ def build_carts(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def unknown_codes(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Codes scanned or typed in a basket that match no product, with how often."""
-    matched = _matched_events(events, products).filter(F.col("product_id").isNull())
-    return matched.groupBy("basket_id", "code").agg(F.count(F.lit(1)).alias("events"))
+    """Codes scanned in a basket that match no product, with the number of scans; blank ones are '(empty)'."""
+    scans = unique_events(events).filter(F.col("action") == "scan")
+    code = F.coalesce(F.nullif(F.lower(ustrip("code")), F.lit("")), F.lit("(empty)")).alias("code")
+    # Codes repeat a lot, so they are counted before the catalog is asked.
+    counted = scans.groupBy("basket_id", code).agg(F.count(F.lit(1)).alias("scans"))
+    known = sku_lookup(products).filter("code_key NOT IN ('', '(empty)')")
+    return counted.join(known, counted["code"] == known["code_key"], "left_anti")
+
+
+UNKNOWN_TILL_CODES_SQL = r"""
+WITH scans AS (
+    SELECT DISTINCT event_id, basket_id, coalesce(nullif(lower(regexp_replace(code, '^[\s\x1C-\x1F\p{Z}]+|[\s\x1C-\x1F\p{Z}]+$', '', 'g')), ''), '(empty)') AS code
+    FROM till_events WHERE action = 'scan'
+)
+SELECT basket_id, code, count(*) AS scans FROM scans
+WHERE code NOT IN (SELECT lower(regexp_replace(sku, '^[\s\x1C-\x1F\p{Z}]+|[\s\x1C-\x1F\p{Z}]+$', '', 'g')) FROM products)
+GROUP BY ALL
+"""
 
 
 def pay_events(events: DataFrame) -> DataFrame:
@@ -100,6 +117,11 @@ def pay_events(events: DataFrame) -> DataFrame:
     ).select("basket_id", "_p.*")
 
 
+def invoice_number(paid_at: str) -> Column:
+    """The invoice number of a basket paid at that column's time."""
+    return F.concat(F.lit("INV-"), F.date_format(paid_at, "yyyyMMddHHmmss"), F.lit("-"), F.col("basket_id").cast("string"))
+
+
 def settle_payments(events: DataFrame, products: DataFrame) -> DataFrame:
     """Totals, cash, change and payment reference of each paid basket."""
     totals = build_carts(events, products).groupBy("basket_id").agg(F.sum("line_total").alias("_subtotal"))
@@ -222,21 +244,10 @@ def posting(events: DataFrame, products: DataFrame) -> PostingResult:
     ok = F.col("status") == "accepted"
     outcomes = decided.select(
         "basket_id", ok.alias("accepted"), reason.alias("reason"),
-        F.when(ok, F.concat(F.lit("INV-"), F.date_format("pay_at", "yyyyMMddHHmmss"), F.lit("-"),
-                            F.col("basket_id").cast("string"))).alias("invoice_no"),
+        F.when(ok, invoice_number("pay_at")).alias("invoice_no"),
         F.when(ok, F.col("pay_at")).alias("sold_at"),
         F.when(ok, F.col("cashier_id")).alias("cashier_id"),
         F.when(ok, F.col("total")).alias("total_amount"),
     )
     posted_lines = final.filter(F.col("status") == "accepted").select("basket_id", "product_id", "quantity")
     return PostingResult(outcomes, posted_lines)
-
-
-def sale_audit_rows(outcomes: DataFrame) -> DataFrame:
-    """SALE_COMPLETED entries for posted baskets."""
-    posted = outcomes.filter(F.col("accepted"))
-    return posted.select(
-        F.col("cashier_id").alias("user_id"), F.lit("SALE_COMPLETED").alias("action"),
-        F.concat(F.lit("Invoice "), F.col("invoice_no"), F.lit(" total "), peso("total_amount")).alias("details"),
-        F.col("sold_at").alias("created_at"),
-    )

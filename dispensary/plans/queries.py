@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.operators import alerts, approx, audit, catalog, checks, dedup, forecast, ingest, management, registers, reports, sales, stock, till
+from dispensary.operators import alerts, approx, audit, booking, catalog, checks, dedup, forecast, ingest, management, registers, reports, sales, stock, till
 from dispensary.sources import exports, uploads
+from dispensary.sources.books import Books
 from dispensary.sources.tables import Tables
 from dispensary.streaming import jobs as streams
 
@@ -253,8 +254,8 @@ def upload_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 # Stock keeping ------------------------------------------------------------
 
 def apply_stock_adjustments(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return stock.apply_stock_adjustments(t.stock_requests, t.products)
+    """Apply the stock requests, with their movements and audit entries."""
+    return Books(spark, root).run("stock adjustments", booking.book_adjustments)
 
 
 def adjustment_audit_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -263,8 +264,8 @@ def adjustment_audit_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_products(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return stock.register_products(t.product_requests, t.products)
+    """Add the requested products to the catalog, with their opening stock and audit entries."""
+    return Books(spark, root).run("product registrations", booking.book_registrations)
 
 
 # Till ---------------------------------------------------------------------
@@ -280,8 +281,8 @@ def settle_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_sales(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return till.post_sales(t.till_events, t.products)
+    """Post the paid baskets: invoices, lines, movements, stock and audit entries."""
+    return Books(spark, root).run("till sales", booking.book_till_sales)
 
 
 # Demand forecasting -------------------------------------------------------
@@ -344,8 +345,8 @@ def assign_skus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_inventory_upload(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return ingest.import_inventory_upload(t.stock_upload, t.products)
+    """Import the inventory uploads into the catalog, with their movements and audit entry."""
+    return Books(spark, root).run("inventory import", lambda books: booking.import_inventory(books, at=AS_OF))
 
 
 def inventory_import_movements(spark: SparkSession, root: str) -> DataFrame:
@@ -356,13 +357,23 @@ def inventory_import_movements(spark: SparkSession, root: str) -> DataFrame:
 # Sales import -------------------------------------------------------------
 
 def import_sales_upload(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return ingest.import_sales_upload(t.sales_upload, t.import_ledger, t.products, t.invoices)
+    """Import the new rows of the sales uploads as invoices and record them in the import ledger."""
+    return Books(spark, root).run("sales import", lambda books: booking.import_sales(books, at=AS_OF))
 
 
 def run_import(spark: SparkSession, root: str) -> DataFrame:
+    """Import all uploads, inventory first, and store every changed table together."""
+    return booking.run_import(Books(spark, root), "import of all uploads", at=AS_OF)
+
+
+def process_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Work off all waiting uploads, requests and baskets in one run; how each product's stock moved."""
+    return Books(spark, root).run("backlog", lambda books: booking.process_backlog(books, at=AS_OF))
+
+
+def unknown_till_codes(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return ingest.run_import(t.stock_upload, t.sales_upload, t.products, t.invoices, t.import_ledger)
+    return till.unknown_codes(t.till_events, t.products)
 
 
 def rejected_upload_files(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +383,7 @@ def rejected_upload_files(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_audit_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return audit.booking_audit_rows(t.product_requests, register_products(spark, root), post_sales(spark, root))
+    return audit.booking_audit_rows(t.product_requests, stock.register_products(t.product_requests, t.products), till.post_sales(t.till_events, t.products))
 
 
 # Streaming ----------------------------------------------------------------
@@ -401,7 +412,7 @@ def delete_products(spark: SparkSession, root: str) -> DataFrame:
     """Delete the products that were written off as expired."""
     t = _t(spark, root)
     expired = t.stock_requests.filter(F.lower(F.trim("movement_type")) == "expired").select("product_id")
-    return stock.delete_products(expired, t.products, t.movements, t.invoice_lines)
+    return Books(spark, root).run("deletion of expired products", lambda books: booking.book_deletions(books, expired, at=AS_OF))
 
 
 # Shop management ------------------------------------------------------------
