@@ -19,7 +19,9 @@ The earliest undecided basket always settles, so the rounds end; with ample
 stock one round settles everything. The per-product running totals behind
 both bounds are computed per (product, day) and per day-prefix, so a
 product that sells far more than the rest is still summed by many tasks.
-Each round is pinned with a checkpoint so plans do not grow with rounds.
+A round passes on only what the next one needs: the lines of open baskets,
+accepted ones between them, and each product's stock after all before. It is
+pinned with a checkpoint so plans do not grow with rounds.
 """
 
 from __future__ import annotations
@@ -143,25 +145,27 @@ def settle_payments(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def running_before(df: DataFrame, key: str, bucket: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Sum of ``value`` over earlier rows of the same ``key`` in ``order``.
+def running_before(df: DataFrame, key: str, bucket: str, order: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Sums of values over earlier rows of the same ``key`` in ``order``, as the columns that ``sums`` names.
 
     ``bucket`` must not decrease along ``order``. Sums are taken per
     (key, bucket) and per bucket prefix, then within the bucket, so one key
     with a large share of rows is spread over its buckets.
     """
-    per_bucket = df.groupBy(key, bucket).agg(F.sum(value).alias("_bucket_sum"))
+    df = df.withColumns({f"_{name}": value for name, value in sums.items()})
+    per_bucket = df.groupBy(key, bucket).agg(*(F.sum(f"_{name}").alias(f"_{name}") for name in sums))
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.withColumn("_prefix", F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0))).drop(
-        "_bucket_sum"
-    )
+    prefix = per_bucket.select(key, bucket, *(F.coalesce(F.sum(f"_{n}").over(earlier), F.lit(0)).alias(f"_{n}_days") for n in sums))
     inside = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = df.withColumn("_within", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    return within.join(prefix, [key, bucket]).withColumn(out, F.col("_prefix") + F.col("_within")).drop(
-        "_prefix", "_within"
+    within = df.withColumns({name: F.coalesce(F.sum(f"_{name}").over(inside), F.lit(0)) for name in sums}).join(prefix, [key, bucket])
+    return within.withColumns({name: F.col(name) + F.col(f"_{name}_days") for name in sums}).drop(
+        *(f"_{name}{end}" for name in sums for end in ("", "_days"))
     )
 
 
+_PAY_ORDER = ["pay_at", "basket_id"]
+
+
 @dataclass
 class PostingResult:
     outcomes: DataFrame
@@ -188,51 +192,67 @@ def post_sales(events: DataFrame, products: DataFrame) -> DataFrame:
     return posting(events, products).outcomes
 
 
+def _judge(waiting: DataFrame) -> DataFrame:
+    """``waiting`` lines with the verdict on their basket: ``fits`` for sure, ``short`` for sure, or neither yet."""
+    bounds = running_before(waiting, "product_id", "pay_day", _PAY_ORDER, {
+        "most": F.col("quantity"), "least": F.when(F.col("accepted"), F.col("quantity")).otherwise(0),
+    })
+    verdict = bounds.filter(~F.col("accepted")).groupBy("basket_id").agg(
+        F.bool_and(F.col("quantity") <= F.col("stock") - F.col("most")).alias("fits"),
+        F.bool_or(F.col("quantity") > F.col("stock") - F.col("least")).alias("short"),
+    )
+    no = F.lit(False)
+    return stable(waiting.join(verdict, "basket_id", "left").withColumns(
+        {"fits": F.coalesce("fits", no), "short": F.coalesce("short", no)}
+    ))
+
+
+def _carried(judged: DataFrame) -> DataFrame:
+    """The lines that the next round needs.
+
+    What accepted baskets took before a product's first open one is deducted
+    from its stock, so a round's work follows the baskets that are still open.
+    """
+    taken = F.col("accepted") | F.col("fits")
+    place = F.struct(*_PAY_ORDER)
+    left = judged.filter(~F.col("short"))
+    first = left.filter(~taken).groupBy("product_id").agg(F.min(place).alias("first"))
+    left = left.join(first, "product_id").withColumn("settled", taken & (place < F.col("first")))
+    gone = left.groupBy("product_id").agg(F.sum(F.when(F.col("settled"), F.col("quantity")).otherwise(0)).alias("gone"))
+    return left.filter(~F.col("settled")).join(gone, "product_id").select(
+        "basket_id", "product_id", "pay_at", "pay_day", "quantity", (F.col("stock") - F.col("gone")).alias("stock"), taken.alias("accepted")
+    )
+
+
 def posting(events: DataFrame, products: DataFrame) -> PostingResult:
     baskets, lines = _basket_lines(events, products)
+    baskets, lines = stable(baskets), stable(lines)
     # A basket whose total is not positive can never post, so it takes no stock.
-    status = stable(baskets.select(
-        "basket_id", F.when(F.col("total") <= 0, F.lit("never")).otherwise(F.lit("open")).alias("status")
-    ))
-    lines = stable(lines)
-    order = ["pay_at", "basket_id"]
+    taking = lines.filter(F.col("total") > 0)
     # A product whose whole demand fits its stock can never run short, so only lines of the others are judged.
-    wanted = lines.filter(F.col("total") > 0).groupBy("product_id").agg(F.sum("quantity").alias("_wanted"))
-    judged = stable(lines.join(wanted, "product_id").filter(F.col("_wanted") > F.col("stock")).drop("_wanted"))
+    wanted = taking.groupBy("product_id").agg(F.sum("quantity").alias("_wanted"))
+    waiting = taking.join(wanted, "product_id").filter(F.col("_wanted") > F.col("stock")).select(
+        "basket_id", "product_id", "pay_at", "pay_day", "quantity", "stock", F.lit(False).alias("accepted")
+    )
+    decided = baskets.filter(F.col("total") <= 0).select("basket_id", F.lit("never").alias("status"))
     while True:
-        staged = judged.join(status, "basket_id")
-        taken_if_all = F.when(F.col("status").isin("open", "accepted"), F.col("quantity")).otherwise(0)
-        taken_if_none = F.when(F.col("status") == "accepted", F.col("quantity")).otherwise(0)
-        bounds = running_before(staged.withColumn("_most", taken_if_all), "product_id", "pay_day", order, "_most",
-                                "most_before")
-        bounds = running_before(bounds.withColumn("_least", taken_if_none), "product_id", "pay_day", order,
-                                "_least", "least_before")
-        verdict = bounds.filter(F.col("status") == "open").groupBy("basket_id").agg(
-            F.bool_and(F.col("quantity") <= F.col("stock") - F.col("most_before")).alias("surely_fits"),
-            F.bool_or(F.col("quantity") > F.col("stock") - F.col("least_before")).alias("surely_short"),
-        )
-        new_status = status.join(verdict, "basket_id", "left").select(
-            "basket_id",
-            F.when((F.col("status") == "open") & F.coalesce("surely_fits", F.lit(True)), F.lit("accepted"))
-            .when((F.col("status") == "open") & F.col("surely_short"), F.lit("short"))
-            .otherwise(F.col("status")).alias("status"),
-        )
-        new_status = stable(new_status)
-        open_left = new_status.filter(F.col("status") == "open").count()
-        status = new_status
-        if open_left == 0:
+        judged = _judge(waiting)
+        fresh = judged.filter(~F.col("accepted") & (F.col("fits") | F.col("short")))
+        decided = decided.union(fresh.select("basket_id", F.when(F.col("fits"), "accepted").otherwise("short")).distinct())
+        if judged.filter(~(F.col("accepted") | F.col("fits") | F.col("short"))).isEmpty():
             break
-        # Products that no open basket wants any more have nothing left to decide.
-        undecided = judged.join(status.filter(F.col("status") == "open"), "basket_id").select("product_id").distinct()
-        judged = stable(judged.join(undecided, "product_id", "left_semi"))
+        waiting = _carried(judged)
+    status = stable(baskets.select("basket_id").join(decided, "basket_id", "left").select(
+        "basket_id", F.coalesce("status", F.lit("accepted")).alias("status")
+    ))
     # Baskets that could never post: short if a line exceeds what accepted baskets left, else no items.
     final = lines.join(status, "basket_id")
     used = running_before(
-        final.withColumn("_used", F.when(F.col("status") == "accepted", F.col("quantity")).otherwise(0)),
-        "product_id", "pay_day", order, "_used", "used_before",
+        final.join(final.filter("status = 'never'").select("product_id").distinct(), "product_id", "left_semi"),
+        "product_id", "pay_day", _PAY_ORDER, {"used": F.when(F.col("status") == "accepted", F.col("quantity")).otherwise(0)},
     )
     short_never = used.filter(F.col("status") == "never").groupBy("basket_id").agg(
-        F.bool_or(F.col("quantity") > F.col("stock") - F.col("used_before")).alias("_short")
+        F.bool_or(F.col("quantity") > F.col("stock") - F.col("used")).alias("_short")
     )
     decided = baskets.join(status, "basket_id").join(short_never, "basket_id", "left")
     reason = (
