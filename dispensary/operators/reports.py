@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispensary.functions.ordering import attach_single_row, top_rows
+from dispensary.functions.ordering import attach_single_row, stable, top_rows
 from dispensary.functions.text import money_text, product_type
 from dispensary.operators.sales import monthly_revenue, top_products
 
@@ -25,8 +25,29 @@ REPORT_COLUMNS = [
 ]
 
 
-def _sold_lines(invoices: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with both their invoice and their product."""
+def sold_lines(invoices: DataFrame, lines: DataFrame, products: DataFrame, newest: int | None = None) -> DataFrame:
+    """Lines with both their invoice and their product.
+
+    With ``newest``, only lines of recent invoices are joined, the newest so
+    many lines surely among them. The day from which invoices count comes from
+    the invoices alone. Some have no lines, so a day that gives too few lines
+    is moved back.
+    """
+    if newest is None:
+        return _joined(invoices, lines, products)
+    asked = newest
+    while True:
+        top = invoices.select("sold_at").orderBy(F.col("sold_at").desc_nulls_last()).limit(asked)
+        found, since = top.agg(F.count(F.lit(1)), F.min(F.struct(F.col("sold_at").isNotNull(), "sold_at"))).first()
+        if found < asked or not since[0]:
+            return _joined(invoices, lines, products)
+        rows = stable(_joined(invoices.where(F.col("sold_at") >= F.lit(since[1])), lines, products))
+        if rows.count() >= newest:
+            return rows
+        asked *= 4
+
+
+def _joined(invoices: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     return (
         lines.select("item_id", "sale_id", "product_id", "quantity", "unit_price", "subtotal")
         .join(invoices.select("sale_id", "sold_at"), "sale_id")
@@ -39,7 +60,7 @@ def sales_line_report(
     invoices: DataFrame, lines: DataFrame, products: DataFrame, limit: int | None = REPORT_LIMIT
 ) -> DataFrame:
     """Newest invoice lines with product, type, category and amounts."""
-    rows = _sold_lines(invoices, lines, products).select(
+    rows = sold_lines(invoices, lines, products, limit).select(
         "item_id", "sold_at",
         F.lit("Sales").alias("source"),
         F.date_format("sold_at", "MM/dd/yyyy").alias("transaction_date"),

@@ -21,13 +21,16 @@ both bounds are computed per (product, day) and per day-prefix, so a
 product that sells far more than the rest is still summed by many tasks.
 A round passes on only what the next one needs: the lines of open baskets,
 accepted ones between them, and each product's stock after all before. It is
-pinned with a checkpoint so plans do not grow with rounds.
+pinned with a checkpoint so plans do not grow with rounds. When few lines are
+left, one task posts them in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,6 +167,7 @@ def running_before(df: DataFrame, key: str, bucket: str, order: list[str], sums:
 
 
 _PAY_ORDER = ["pay_at", "basket_id"]
+_ONE_TASK_LINES = 100_000  # so few lines are decided faster in order by one task than in rounds
 
 
 @dataclass
@@ -224,6 +228,29 @@ def _carried(judged: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(waiting: DataFrame) -> DataFrame:
+    """(basket_id, status) of the open baskets in ``waiting``, posted one after the other by a single task."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [*batches]
+        if not frames:
+            return
+        lines = pd.concat(frames)
+        left: dict[int, int] = {}
+        out = []
+        for basket, held in lines.groupby("basket_id", sort=False):
+            wanted = list(zip(held["product_id"].tolist(), held["quantity"].tolist(), held["stock"].tolist()))
+            known = bool(held["accepted"].iloc[0])
+            fits = known or all(quantity <= left.get(product, stock) for product, quantity, stock in wanted)
+            if fits:
+                left.update({product: left.get(product, stock) - quantity for product, quantity, stock in wanted})
+            if not known:
+                out.append((basket, "accepted" if fits else "short"))
+        yield pd.DataFrame(out, columns=["basket_id", "status"])
+
+    return waiting.repartition(1).sortWithinPartitions(*_PAY_ORDER).mapInPandas(run, "basket_id long, status string")
+
+
 def posting(events: DataFrame, products: DataFrame) -> PostingResult:
     baskets, lines = _basket_lines(events, products)
     baskets, lines = stable(baskets), stable(lines)
@@ -242,6 +269,9 @@ def posting(events: DataFrame, products: DataFrame) -> PostingResult:
         if judged.filter(~(F.col("accepted") | F.col("fits") | F.col("short"))).isEmpty():
             break
         waiting = _carried(judged)
+        if judged.count() <= _ONE_TASK_LINES:
+            decided = decided.union(_in_order(waiting))
+            break
     status = stable(baskets.select("basket_id").join(decided, "basket_id", "left").select(
         "basket_id", F.coalesce("status", F.lit("accepted")).alias("status")
     ))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.functions.ordering import number_rows, top_rows
+from dispensary.operators.reports import sold_lines
 
 SALES_REPORT_LIMIT = 1000
 
@@ -63,15 +64,10 @@ def export_sales_report(
     invoices: DataFrame, lines: DataFrame, products: DataFrame, limit: int | None = SALES_REPORT_LIMIT
 ) -> DataFrame:
     """The newest lines for the spreadsheet report."""
-    joined = (
-        lines.select("item_id", "sale_id", "product_id", "quantity", "unit_price", "subtotal")
-        .join(invoices.select("sale_id", "sold_at"), "sale_id")
-        .join(products.select("product_id", "name", "sku", "category"), "product_id")
-    )
-    rows = joined.select(
+    rows = sold_lines(invoices, lines, products, limit).select(
         "item_id", "sold_at",
         F.coalesce(F.date_format("sold_at", "yyyy-MM-dd"), F.lit("")).alias("transaction_date"),
-        F.col("name").alias("product_name"), F.col("sku").alias("code"), "category", "quantity",
+        "product_name", "code", "category", "quantity",
         "unit_price", F.col("subtotal").alias("total_sales"), F.lit("Cash").alias("payment_method"),
     )
     top = top_rows(rows, [F.col("sold_at").desc_nulls_last(), F.col("item_id").desc()], limit)

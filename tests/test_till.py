@@ -99,8 +99,10 @@ def _sequential(carts, stock, order):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_posting_matches_sequential_model(spark, scale):
+@pytest.mark.parametrize("scale, one_task", [("sf0.01", 0), ("odd", 0), ("sf0.01", 100_000)])
+def test_posting_matches_sequential_model(spark, scale, one_task, monkeypatch):
+    """With a bound of no lines for one task, rounds decide every basket."""
+    monkeypatch.setattr(till, "_ONE_TASK_LINES", one_task)
     root = sf_dir(scale)
     events, products = read_table(spark, root, "till_events"), read_table(spark, root, "products")
     carts = {(r.basket_id, r.product_id): (r.quantity, r.line_total)
