@@ -8,10 +8,9 @@ form bands, and documents that agree in a band share a bucket.
 
 The members of a bucket are tied to hubs and not to one another, so a bucket of
 n near copies gives n - 1 pairs. Every pair is confirmed on the full shingle
-sets. Where a bucket still holds documents that nothing connects, its members are
-tied to several other hubs. What even then stays outside the first component is
-compared with all others there, block by block within a task, so that no link is
-lost and no list of all pairs is made.
+sets. Where a bucket still holds documents that nothing connects, those outside
+the first component are compared with all others there, block by block within a
+task, so that no link is lost and no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ SHINGLE = 2
 PERCENT = 80
 
 BINS, BANDS, ROWS = 256, 40, 5  # a pair at the threshold shares no bucket about once in 8 million times
-SALTS, HUBS = 32, 8
+SALTS = 32
 
 _HELD_SETS = 512  # shingle sets that a task compares others with
 _TRIES = 8  # other bins that an empty one asks before all are searched
@@ -138,21 +137,18 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), keys[0].alias("key_a"), keys[1].alias("key_b"), text.alias("text"))
 
 
-def _stars(members: DataFrame, hubs: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that tie the members of each bucket to a hub, unless they have the same ``root``.
+def _stars(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that tie the members of each bucket to a hub.
 
     Buckets are split by salt: members are tied to the hub of their part, and
-    these hubs to one another. Which member is a hub is drawn in ``hubs`` ways,
-    so one that shares many buckets with others meets about as many of them.
+    these hubs to one another. The hub is the smallest id, the same in all buckets that a group shares.
     """
-    order = F.struct(F.xxhash64("id", F.pmod("bucket", F.lit(hubs))), "id", "root").alias("order")
-    parts = members.select("bucket", "id", "root", order, F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt"))
-    local = parts.groupBy("bucket", "salt").agg(F.min("order").alias("hub"))
-    chief = local.groupBy("bucket").agg(F.min("hub").alias("chief"))
-    inner = parts.join(local, ["bucket", "salt"]).select("hub", F.col("order").alias("other"))
-    outer = local.join(chief, "bucket").select(F.col("chief").alias("hub"), F.col("hub").alias("other"))
-    pairs = inner.union(outer).where("hub.root <> other.root")
-    return pairs.select(F.least("hub.id", "other.id").alias("a"), F.greatest("hub.id", "other.id").alias("b")).distinct()
+    parts = members.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+    local = parts.groupBy("bucket", "salt").agg(F.min("id").alias("hub"))
+    chief = local.groupBy("bucket").agg(F.min("hub").alias("a"))
+    inner = parts.join(local, ["bucket", "salt"]).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    outer = local.join(chief, "bucket").select("a", F.col("hub").alias("b"))
+    return inner.union(outer).where("a < b").distinct()
 
 
 def _each_salt() -> Column:
@@ -271,14 +267,12 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
     # Most buckets have one member and most others two, which the smallest and largest id tell.
     shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count(F.lit(1)).alias("size"))
     shared = pin(shared.where("size > 1"))
-    crowded = pin(members.join(light(shared.where("size > 2").select("bucket")), "bucket").withColumn("root", F.col("id")))
-    pairs = pin(shared.where("size = 2").select("a", "b").union(_stars(crowded, 1)).distinct())
+    crowded = pin(members.join(light(shared.where("size > 2").select("bucket")), "bucket"))
+    pairs = pin(shared.where("size = 2").select("a", "b").union(_stars(crowded)).distinct())
 
     full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), sets, docs, shingle)
     links = _confirmed(pairs, full, percent)
-    apart = _apart(crowded, links)
-    links = links.union(_confirmed(pin(_stars(apart, HUBS)), full, percent))
-    links = links.union(_strangers(_apart(apart, links), full, percent))
+    links = links.union(_strangers(_apart(crowded, links), full, percent))
 
     roots = connected_components(links)
     grouped = pin(sets.join(roots, sets["id"] == roots["node"], "left").select(
