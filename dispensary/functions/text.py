@@ -71,12 +71,6 @@ def parse_sale_timestamp(date_text: Column | str, time_text: Column | str) -> Co
     return F.when(s.rlike(TIMESTAMP_PATTERN), built)
 
 
-def parse_form_date(c: Column | str) -> Column:
-    """A year-month-day form date with 1- or 2-digit month and day, NULL when invalid."""
-    s = ustrip(c)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-M-d"))
-
-
 def product_type(category: Column | str) -> Column:
     """Display type of a product from its free-text category.
 
