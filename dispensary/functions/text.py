@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A decimal or exponent literal with an optional sign: '12.9', '1e2', '-0', '.5'.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Sign, digits before and after the point, and exponent of such a literal.
+_NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+_BIGINT_DIGITS = 19
 # A plain integer literal with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # year-month-day hour:minute:second, 4-digit year, 1 or 2 digits elsewhere.
@@ -43,12 +46,23 @@ def ascii_lower(c: Column) -> Column:
 def parse_quantity(c: Column | str) -> Column:
     """A number cell truncated toward zero, or NULL if unparsable or beyond bigint.
 
-    Nothing passes through a floating-point number, so long numbers stay exact.
+    Digits are cut as text, so nothing is rounded however long the number is.
     """
     s = ustrip(c)
+    sign, whole, decimals, exponent = (F.regexp_extract(s, _NUMBER_PARTS, i) for i in range(1, 5))
+    digits = F.concat(whole, decimals)
+    significant = F.ltrim(digits, F.lit("0"))
+    # an exponent too long for a number moves the point out of sight
+    shift = F.when(exponent == "", F.lit(0)).otherwise(
+        F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), F.lit(-(2**31))).otherwise(F.lit(2**31)))
+    )
+    point = F.length(whole) + shift - F.length(digits) + F.length(significant)
+    kept = F.greatest(F.lit(0), F.least(point, F.lit(_BIGINT_DIGITS))).cast("int")
     return (
         F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
-        .when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,19)").try_cast("bigint"))
+        .when(~s.rlike(NUMBER_PATTERN), F.lit(None))
+        .when((significant == "") | (point <= 0), F.lit(0))
+        .when(point <= _BIGINT_DIGITS, F.concat(sign, F.rpad(significant, kept, F.lit("0"))).try_cast("bigint"))
     )
 
 

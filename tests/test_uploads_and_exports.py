@@ -25,12 +25,30 @@ def test_each_file_is_read_by_its_own_header(spark, scratch):
         read_upload_csv(spark, scratch, "sales_upload")
 
 
+def test_wide_files_keep_all_columns(spark, scratch):
+    extra = [f'"extra, {i}"' for i in range(70)]
+    (open(f"{scratch}/a.csv", "w")).write("ProductName,quantity,UnitPrice\nIron,2,9.5\n")
+    (open(f"{scratch}/b.csv", "w")).write(
+        ",".join([*extra, '"two\nlines"', "ProductName", "quantity", "UnitPrice", "SKU"]) + "\n" + "x," * 71 + "Zinc,4,3,Z1\n"
+    )
+    rows = read_upload_csv(spark, scratch, "stock_upload")
+    assert sorted((r.ProductName, r.quantity, r.UnitPrice, r.SKU) for r in rows.collect()) == [
+        ("Iron", "2", "9.5", None), ("Zinc", "4", "3", "Z1")
+    ]
+
+
 def test_cells_that_look_almost_right(spark):
     row = spark.range(1)
     quantity = lambda text: row.select(parse_quantity(F.lit(text))).first()[0]
     assert [quantity(t) for t in ("9007199254740993.5", "-4.9", "1e2", "abc", "9223372036854775808")] == [
         9007199254740993, -4, 100, None, None
     ]
+    exact = {
+        "0.99999999999999999999": 0, "-7.99999999999999999999999e0": -7, "12345.678e2": 1234567, "5e-400": 0, "0e99999999999": 0,
+        ".5e1": 5, "1e99999999999": None, "1e-99999999999": 0, "922337203685477580.7e1": 9223372036854775807, "9.3e18": None,
+        "000000000000000000000012.5": 12, "+3.": 3,
+    }
+    assert {t: quantity(t) for t in exact} == exact
     time = lambda text: row.select(parse_sale_timestamp(F.lit("2024-01-05"), F.lit(text))).first()[0]
     assert time("10:10:59") is not None
     assert time("10:10:60") is None and time("10:10:10\n") is None
