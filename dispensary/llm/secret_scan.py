@@ -30,7 +30,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _TARGET = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?:=>|:=|=(?!=)|:(?!:))[ \t]*+""", re.ASCII)
-_TERM = re.compile(r""""([^"\\\n]*+)"|'([^'\\\n]*+)'|\$?\{?([\w./+=-]++)\}?""", re.ASCII)
+# A bare literal ends before an equals sign that gives a value, so that each stretch of a text is read once.
+_TERM = re.compile(
+    r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|\$?\{?([\w./+-]++(?:={1,2}(?![\w./+=-]))?)\}?""", re.ASCII
+)
 _JOIN = re.compile(r"[ \t]*+\+[ \t]*+")
 
 # How far a name says that its value is secret.
@@ -39,7 +42,9 @@ _SENSITIVE = {
     0.6: ("pwd", "auth", "key", "signature", "salt", "session"),
 }
 _PLACEHOLDER = re.compile(r"example|changeme|placeholder|your|xxx|\*\*\*|^(?:true|false|null|none)$", re.IGNORECASE)
+_WORD_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENOUGH = 0.3
+_PLAIN_WORDS = 0.35  # what plain words count beside random characters
 _STRONG_BITS = 64
 
 
@@ -49,13 +54,13 @@ def _sensitivity(name: str) -> float:
 
 
 def _strength(literal: str) -> float:
-    """From 0 to 1: how much information a literal holds; 0 for placeholders and plain phrases."""
-    if len(literal) < 6 or " " in literal or _PLACEHOLDER.search(literal):
-        return 0.0
-    if not any(c.isdigit() for c in literal):
-        return 0.0
+    """From 0 to 1: how much information a literal holds; less for plain words, 0 for placeholders."""
     size = len(literal)
-    return min(1.0, sum(n * log2(size / n) for n in Counter(literal).values()) / _STRONG_BITS)
+    if size < 6 or _PLACEHOLDER.search(literal):
+        return 0.0
+    bits = sum(n * log2(size / n) for n in Counter(literal).values())
+    plain = not any(c.isdigit() for c in literal) and size >= 3 * len(_WORD_PART.findall(literal))
+    return min(1.0, bits / _STRONG_BITS) * (_PLAIN_WORDS if plain else 1.0)
 
 
 def _literals(text: str) -> Iterator[tuple[int, int]]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
 from dispensary.llm.personal_data import KINDS, personal_spans, redact
 from dispensary.llm.secret_scan import secret_spans, secrets
@@ -78,6 +80,41 @@ def test_constants_are_followed_to_sensitive_names():
     assert [text[int(a) : int(b)] for _, a, b in (s.split(":") for s in secrets(text))] == ["f83Kd92kfA81", "Zq81jf02"]
 
 
+def test_literals_of_any_make():
+    found = lambda text: [text[int(a) : int(b)] for kind, a, b in (s.split(":") for s in secrets(text)) if kind == "literal"]
+    assert found('x = "QwErTyUiOpAsDf"\ndb_password = x\n') == ["QwErTyUiOpAsDf"]
+    assert found(r'db_secret = "a\"7Kd92kfA81"') == [r'a\"7Kd92kfA81']
+    assert found('passphrase = "violet anchor sleeping under marble"') == ["violet anchor sleeping under marble"]
+    assert found("first=auth_key=c83Kd92kfA8x==") == ["c83Kd92kfA8x=="]
+    assert found("password = getPassword(user)\ntoken: changeme123") == []
+
+
+def test_time_grows_with_the_length_of_a_text():
+    for piece in ("password=x+", "token = a + ", 'key="\\', "secret:'", "a=b=", "x=\\'"):
+        start = time.process_time()
+        secrets(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 20
+
+
+def test_base_spans_equal_the_plain_patterns_on_random_texts():
+    plain = {
+        "assign": r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[tT][oO][kK][eE][nN])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+",
+    }
+    least = {"assign": 6, "access": 20, "hex": 24}
+    draw = random.Random(1)
+    parts = ["password", "Token", "=", ":", " ", '"', "abc123", "AKIA", "ABCDEFGH12", "0f" * 7, "é", "\n", "+", "x"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=12))
+        expected = sorted(
+            (m.start(), order, f"{kind}:{m.start()}:{m.end()}")
+            for order, (kind, pattern) in enumerate(plain.items())
+            for m in re.finditer(pattern, text)
+            if len(m[m.lastindex or 0]) >= least[kind]
+        )
+        assert [s for s in secrets(text) if not s.startswith("literal")] == [s for *_, s in expected]
+
+
 def test_base_patterns_and_odd_rows(odd_docs, no_docs):
     assert secrets("PassWord='abc123' token=abc ſecret=abcdef1") == ["assign:0:16"]
     assert secrets("AKIA" + "A" * 15 + " AKIA" + "B" * 16) == ["access:20:40"]
