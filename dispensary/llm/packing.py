@@ -13,7 +13,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ class Limits(NamedTuple):
     """What one sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 128
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -66,6 +66,11 @@ class Piece(NamedTuple):
     end: int
 
 
+def _stays_letter(character: str) -> bool:
+    """Whether lower case and normal form leave a letter; some become a letter and a mark, which goes with punctuation."""
+    return normalize("NFC", character.lower()).isalpha()
+
+
 class _Words:
     """The ids of each word as little-endian 32-bit numbers.
 
@@ -91,7 +96,7 @@ class _Words:
         if b"<|" not in word:
             lower = word.lower()
             text = lower.decode("utf-8", "replace")
-            if text[-1:] in (".", ",") and text[-2:-1].isalpha():
+            if text[-1:] in (".", ",") and _stays_letter(text[-2:-1]):
                 return self._of(lower[:-1]) + self._of(lower[-1:])
             if lower != word:
                 return self._of(lower)
@@ -131,7 +136,7 @@ def _sequences(waiting: list[Piece], limits: Limits, last: bool) -> Iterator[lis
         while left.all() and total:
             fits = (demand <= left).all(axis=1) & (demand[:, 0] > 0)
             if fits.any():
-                i = int(np.where(fits, (demand / size) @ (left / size), -1).argmax())
+                i = int(np.where(fits, demand @ (left / size**2), -1).argmax())
                 piece = waiting[i]
             else:
                 i = int(demand[:, 0].argmax())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dispensary.llm.mixing import mix_documents, mixture
-from dispensary.llm.packing import Limits, default_tokenizer, pack_examples
+from dispensary.llm.packing import Limits, _Words, default_tokenizer, pack_examples
 from dispensary.llm.quality import quality_scores
 from dispensary.llm.search import search_similar, terms, top_documents
 from dispensary.llm.toxicity import toxicity_scores
@@ -61,6 +62,14 @@ def test_packing_is_an_exact_round_trip(odd_docs, no_docs):
     assert pack_examples(no_docs, default_tokenizer()).count() == 0
 
 
+def test_words_get_the_ids_of_the_tokenizer():
+    words, tokenizer = _Words(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    draw = random.Random(1)
+    letters = "aZéÉİıßẞñ'’.,-!1٣क़中한ﬁΣς\u0301\u0307\u00a0\u200b_<|>"
+    for word in ["İ.", "İ,", *("".join(draw.choices(letters, k=draw.randint(1, 6))) for _ in range(20_000))]:
+        assert np.frombuffer(words.ids(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_search_equals_scoring_everything(odd_docs, no_docs):
     queries = odd_docs.selectExpr("doc_id AS query_id", "text").where("query_id IN (2, 4, 8)")
     docs = [(r.doc_id, Counter(terms(r.text or ""))) for r in odd_docs.where("doc_id IS NOT NULL").collect()]
