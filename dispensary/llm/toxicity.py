@@ -1,13 +1,17 @@
 """A toxicity classifier on subwords.
 
-Every character n-gram of a word has an embedding. A document is the average of
-the embeddings of its distinct n-grams, and a linear softmax on it gives the
-score. Embeddings and softmax are trained together. A misspelt word that was
-never seen still shares most n-grams with the word it stands for.
+Every character n-gram of a word has an embedding. The embeddings of a short
+passage are averaged, and a linear softmax on the average gives its score. A
+document is as toxic as its most toxic passage, so a few words count as much in
+a long text as in a short one. Embeddings and softmax are trained together: first
+on whole texts, then on the passage of each that looks most toxic. A misspelt word
+that was never seen still shares most n-grams with the word it stands for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +25,11 @@ THRESHOLD = 0.7
 _BITS = 20
 _SIZES = (3, 4, 5)
 _SIZE = 8
+_STEP = 16  # bytes from one passage to the next; each is two steps long
+_FEW = 20  # a passage of fewer n-grams is averaged as if the missing ones said nothing
 _UPDATES = 25_000  # training documents gone through, the same however many there are
-_RATE = 0.5
+_WHOLE_TEXTS = 6_000  # so many of these updates come first and take whole texts
+_RATE = 0.2
 _MIN_DOCUMENTS = 5  # an n-gram in fewer training documents than this is not learnt
 _CALIBRATION = 5  # every fifth training row sets the threshold and trains nothing
 _ALARM_COST = 5  # a clean document taken for toxic counts as so many toxic ones missed, both as shares
@@ -33,17 +40,20 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 1 << 20
 
 
-def subwords(text: str) -> np.ndarray:
-    """Bucket numbers of the distinct byte n-grams of the words, a space before and after each included."""
+def passages(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block of a text: bucket numbers of its n-grams in order, and where each passage starts and ends in them.
+
+    An n-gram is bytes of one word, a space before and after it included.
+    """
     data = b" " + text.encode("utf-8", "replace").translate(LETTERS) + b" "
-    overlap = max(_SIZES) - 1
-    blocks = [_grams(np.frombuffer(data[i : i + _BLOCK + overlap], np.uint8)) for i in range(0, len(data), _BLOCK)]
-    return np.unique(np.concatenate(blocks))
+    for start in range(0, len(data), _BLOCK):
+        yield _grams(np.frombuffer(data[start : start + _BLOCK + _STEP + max(_SIZES) - 1], np.uint8))
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
+def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     space, wide = data == 32, data.astype(np.uint64)
-    sums, inside, out = wide * _FACTORS[0], np.zeros(len(data), bool), [np.zeros(0, np.uint64)]
+    sums, inside = wide * _FACTORS[0], np.zeros(len(data), bool)
+    buckets = np.full((len(data), len(_SIZES)), -1, np.int32)
     for n in range(2, max(_SIZES) + 1):
         count = len(data) - n + 1
         if count <= 0:
@@ -52,36 +62,68 @@ def _grams(data: np.ndarray) -> np.ndarray:
         inside = inside[:count] | space[n - 2 : -1] if n > 2 else inside[:count]
         if n in _SIZES:
             mixed = (sums ^ (sums >> np.uint64(29))) * _MIX
-            out.append(mixed[~inside] >> np.uint64(64 - _BITS))
-    return np.concatenate(out).astype(np.int64)
+            buckets[:count, _SIZES.index(n)] = np.where(inside, -1, (mixed >> np.uint64(64 - _BITS)).astype(np.int32))
+    buckets = buckets[: _BLOCK + _STEP]
+    used = buckets >= 0
+    steps = _running(used.sum(axis=1))
+    bounds = np.append(steps[:-1:_STEP], [steps[-1]] * 2)
+    return buckets[used], bounds[:-2], bounds[2:]
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2... values."""
+    return np.concatenate([[0], np.cumsum(values)])
+
+
+def _averages(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    sums = _running(values.astype(float))
+    return (sums[ends] - sums[starts]) / np.maximum(ends - starts, _FEW)
+
+
+def _known_passages(text: str, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of a whole text, with the places of known n-grams in the table of vectors."""
+    parts, held = [], 0
+    for grams, starts, ends in passages(text):
+        found = places[grams]
+        before = _running(found >= 0)
+        parts.append((found[found >= 0], before[starts] + held, before[ends] + held))
+        held += int(before[-1])
+    grams, starts, ends = map(np.concatenate, zip(*parts))
+    return grams, starts[ends > starts], ends[ends > starts]
 
 
 def _train(texts: list[str], labels: np.ndarray) -> np.ndarray:
-    rows = [subwords(t) for t in texts]
     frequency = np.zeros(1 << _BITS, np.int32)
-    for row in rows:
-        frequency[row] += 1
+    for text in texts:
+        frequency[np.unique(np.concatenate([grams for grams, *_ in passages(text)]))] += 1
     known = np.flatnonzero(frequency >= _MIN_DOCUMENTS)
-    rows = [np.searchsorted(known, row[frequency[row] >= _MIN_DOCUMENTS]) for row in rows]
+    places = np.full(1 << _BITS, -1, np.int32)
+    places[known] = np.arange(len(known))
+    rows = {k: _known_passages(text, places) for k, text in enumerate(texts) if k % _CALIBRATION}
+    learnt = [k for k, (grams, *_) in rows.items() if len(grams)]
 
     order = np.random.default_rng(0)
     vectors = order.normal(0, 1 / _SIZE, (len(known), _SIZE)).astype(np.float32)
     seen = np.full(len(known), 1e-8, np.float32)
     softmax, softmax_seen, offset = np.zeros((_SIZE, 2), np.float32), np.full((_SIZE, 2), 1e-8, np.float32), np.zeros(2)
-    learnt = [k for k in range(len(rows)) if k % _CALIBRATION and len(rows[k])]
-    for _ in range(-(-_UPDATES // max(1, len(learnt)))):
-        for k in order.permutation(learnt):
-            i, share = rows[k], np.float32(1 / len(rows[k]))
-            mean = vectors[i].sum(axis=0) * share
-            error = np.exp((z := mean @ softmax + offset) - z.max())
-            error /= error.sum()
-            error[labels[k]] -= 1
-            back, slope = (softmax @ error).astype(np.float32), np.outer(mean, error)
-            softmax_seen += slope * slope
-            softmax -= 0.2 * _RATE * slope / np.sqrt(softmax_seen)
-            offset -= 0.01 * error
-            seen[i] += share * share * (back @ back) / _SIZE
-            vectors[i] -= (_RATE * share / np.sqrt(seen[i]))[:, None] * back
+    rounds = -(-_UPDATES // max(1, len(learnt)))
+    for update, k in enumerate(k for _ in range(rounds) for k in order.permutation(learnt)):
+        grams, starts, ends = rows[k]
+        if update >= _WHOLE_TEXTS:
+            worst = _averages(vectors[grams] @ (softmax[:, 1] - softmax[:, 0]), starts, ends).argmax()
+            grams = grams[starts[worst] : ends[worst]]
+        i = np.unique(grams)
+        share = np.float32(1 / max(_FEW, len(i)))
+        mean = vectors[i].sum(axis=0) * share
+        error = np.exp((z := mean @ softmax + offset) - z.max())
+        error /= error.sum()
+        error[labels[k]] -= 1
+        back, slope = (softmax @ error).astype(np.float32), np.outer(mean, error)
+        softmax_seen += slope * slope
+        softmax -= 0.2 * _RATE * slope / np.sqrt(softmax_seen)
+        offset -= 0.01 * error
+        seen[i] += share * share * (back @ back) / _SIZE
+        vectors[i] -= (_RATE * share / np.sqrt(seen[i]))[:, None] * back
 
     # Only the difference of the two classes counts, so one number per n-gram is enough to score with.
     weights = np.full((1 << _BITS) + 1, np.nan, np.float32)
@@ -111,9 +153,15 @@ def _one_class_cut(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _logit(text: str, weights: np.ndarray) -> float:
-    found = weights[subwords(text)]
-    found = found[~np.isnan(found)]
-    return float(found.mean() + weights[-1]) if len(found) else -40.0
+    """That of the most toxic passage; very low if no n-gram is known."""
+    worst = []
+    for grams, starts, ends in passages(text):
+        found = weights[grams]
+        known = ~np.isnan(found)
+        before = _running(known)
+        starts, ends = before[starts], before[ends]
+        worst.append(_averages(found[known], starts, ends)[ends > starts].max(initial=-np.inf))
+    return float(max(worst) + weights[-1]) if max(worst) > -np.inf else -40.0
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
@@ -135,7 +183,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAI
 def drop_toxic(
     docs: DataFrame, labels: DataFrame, labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
-    """``docs`` without the toxic ones, all columns unchanged; ``labelled`` has the documents of ``labels``."""
+    """``docs`` without the toxic ones, all columns unchanged; ``labelled`` has the documents of ``labels``.
+
+    Null and empty texts are not toxic and stay. Repeated rows all stay or all go.
+    """
     weights = fit(training_rows(labelled, labels, "toxic", max_rows), _train)
     return docs.where(score(docs, weights, _logit) < THRESHOLD)
 

@@ -15,7 +15,7 @@ from dispensary.llm.mixing import mix_documents, mixture
 from dispensary.llm.packing import Limits, _Words, default_tokenizer, pack_examples
 from dispensary.llm.quality import quality_scores
 from dispensary.llm.search import search_similar, terms, top_documents
-from dispensary.llm.toxicity import toxicity_scores
+from dispensary.llm.toxicity import drop_toxic, passages, toxicity_scores
 
 
 def test_small_sources_are_repeated_within_the_limit(spark):
@@ -117,3 +117,23 @@ def test_classifiers_on_held_out_labels(spark, odd_docs, no_docs, scores, label)
     assert recalls.min() > 0.85, recalls
     assert scores(odd_docs, labels.where("false")).where("score = 0.5").count() == odd_docs.count()
     assert scores(no_docs, labels.where("false")).count() == 0
+
+
+def test_passages_cover_a_text_across_blocks(monkeypatch):
+    text = "some words, née 123 and " * 40
+    [(grams, starts, ends)] = passages(text)
+    whole = {tuple(grams[a:b]) for a, b in zip(starts, ends)}
+    monkeypatch.setattr("dispensary.llm.toxicity._BLOCK", 64)
+    blocks = {tuple(g[a:b]) for g, starts, ends in passages(text) for a, b in zip(starts, ends)}
+    assert whole <= blocks
+    assert [len(g) for g, *_ in passages("")] == [0]
+
+
+def test_toxic_documents_go_and_odd_rows_stay(spark):
+    # made-up words stand for insults
+    texts = [f"{'grobnik ' if i % 3 == 0 else ''}plain talk about item {i % 7} " + "and more of it " * (i % 50) for i in range(600)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, None), (9001, ""), (9001, "")], "doc_id long, text string")
+    labels = docs.where("doc_id < 600").selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    kept = [r.doc_id for r in drop_toxic(docs, labels, docs).collect()]
+    assert kept.count(None) == 1 and kept.count(9001) == 2
+    assert sorted(i for i in kept if i is not None and i < 600) == [i for i in range(600) if i % 3]
