@@ -25,19 +25,19 @@ THRESHOLD = 0.7
 _BITS = 20
 _SIZES = (3, 4, 5)
 _SIZE = 8
-_STEP = 16  # bytes from one passage to the next; each is two steps long
+_STEP = 10  # bytes from one passage to the next; each is two steps long
 _FEW = 20  # a passage of fewer n-grams is averaged as if the missing ones said nothing
 _UPDATES = 25_000  # training documents gone through, the same however many there are
 _WHOLE_TEXTS = 6_000  # so many of these updates come first and take whole texts
 _RATE = 0.2
 _MIN_DOCUMENTS = 5  # an n-gram in fewer training documents than this is not learnt
-_CALIBRATION = 5  # every fifth training row sets the threshold and trains nothing
+_CALIBRATION = 8  # every eighth training row sets the threshold and trains nothing
 _ALARM_COST = 5  # a clean document taken for toxic counts as so many toxic ones missed, both as shares
 
 # Odd 64-bit multipliers, one for each byte of an n-gram and one for the final mix.
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 2**64)) for i in range(max(_SIZES))]
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_BLOCK = 1 << 20
+_BLOCK = 100_000 * _STEP
 
 
 def passages(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

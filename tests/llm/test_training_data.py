@@ -123,7 +123,7 @@ def test_passages_cover_a_text_across_blocks(monkeypatch):
     text = "some words, née 123 and " * 40
     [(grams, starts, ends)] = passages(text)
     whole = {tuple(grams[a:b]) for a, b in zip(starts, ends)}
-    monkeypatch.setattr("dispensary.llm.toxicity._BLOCK", 64)
+    monkeypatch.setattr("dispensary.llm.toxicity._BLOCK", 80)
     blocks = {tuple(g[a:b]) for g, starts, ends in passages(text) for a, b in zip(starts, ends)}
     assert whole <= blocks
     assert [len(g) for g, *_ in passages("")] == [0]
