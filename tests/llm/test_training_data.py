@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dispensary.llm import search
 from dispensary.llm.mixing import mix_documents, mixture
 from dispensary.llm.packing import Limits, _Words, default_tokenizer, pack_examples
 from dispensary.llm.quality import quality_scores
@@ -108,6 +110,19 @@ def test_every_twentieth_document_is_a_query(spark):
         assert [s for _, s in got[query_id]] == pytest.approx(sorted(scores, reverse=True)[:10])
 
 
+def test_search_tasks_hold_one_shard_of_queries(spark, monkeypatch):
+    # made-up texts
+    docs = spark.createDataFrame([(i, f"word{i % 7} word{i % 5} common") for i in range(60)], "doc_id long, text string").coalesce(1)
+    queries = docs.selectExpr("doc_id AS query_id", "text")
+    whole = top_documents(docs, queries, top=3).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(search, "_SHARD_TEXTS", {"docs": 7, "queries": 10})
+    corpus = search._shards(docs.withColumnRenamed("doc_id", "id"), 7)
+    blocks = search._query_blocks(docs.withColumnRenamed("doc_id", "id"), corpus)
+    held = blocks.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 5 and max(r["count"] for r in held) == 1
+    assert top_documents(docs, queries, top=3).orderBy("query_id", "rank").collect() == whole
+
+
 @pytest.mark.parametrize("scores, label", [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_classifiers_on_held_out_labels(spark, odd_docs, no_docs, scores, label):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
