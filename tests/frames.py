@@ -79,3 +79,8 @@ def assert_same_rows(spark_df, con, sql: str, approx: float = 1e-6) -> None:
                 )
             else:
                 assert x == y, f"column {c}: {x!r} vs {y!r} in {a} / {b}"
+
+
+def plan_of(df) -> str:
+    """What is left to compute when ``df`` is read."""
+    return df._jdf.queryExecution().optimizedPlan().toString()
