@@ -10,6 +10,7 @@ import pytest
 from dispensary.operators import till
 from dispensary.sources.tables import SCHEMAS, read_table
 from tests.conftest import sf_dir
+from tests.frames import plan_of
 
 
 def _products(spark, rows):
@@ -125,3 +126,9 @@ def test_posting_matches_sequential_model(spark, scale, one_task, monkeypatch):
                 remaining[p] -= q
     got = {r.basket_id: r.reason for r in till.post_sales(events, products).collect()}
     assert got == expected
+
+
+def test_carts_are_built_once(spark):
+    events, products = (read_table(spark, sf_dir("sf0.001"), name) for name in ("till_events", "products"))
+    for frame in till._basket_lines(events, products):
+        assert "Aggregate" not in plan_of(frame)
