@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispensary.functions.ordering import join_single_rows, rank_small, top_rows
+from dispensary.functions.ordering import PARTITION_ROWS, dealt, join_single_rows, partitions_for, rank_small, top_rows
 from dispensary.functions.text import product_type
 from dispensary.operators.alerts import EXPIRY_DAYS, day
 
@@ -180,15 +180,18 @@ def recent_period_index(invoices: DataFrame, lines: DataFrame, as_of, periods: i
     ).orderBy("month_key")
 
 
-def category_revenue_monthly(invoices: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def category_revenue_monthly(
+    invoices: DataFrame, lines: DataFrame, products: DataFrame, line_rows: int = PARTITION_ROWS
+) -> DataFrame:
     """Line revenue, units, lines and invoices per month of sale and product type."""
     typed = products.select("product_id", product_type("category").alias("product_type"))
     sold = invoices.filter(F.col("sold_at").isNotNull()).select(
         "sale_id", F.date_format("sold_at", "yyyy-MM").alias("month")
     )
-    joined = lines.select("sale_id", "product_id", "quantity", "subtotal").join(typed, "product_id").join(
-        sold, "sale_id"
-    )
+    # Both joins sort the lines, so a task's memory follows the lines in its partition.
+    parts = partitions_for(lines, line_rows)
+    sales = dealt(lines.select("sale_id", "product_id", "quantity", "subtotal"), parts, "product_id").join(typed, "product_id")
+    joined = dealt(sales, parts, "sale_id").join(sold, "sale_id")
     # Per invoice first: the distinct-invoice count then needs no second
     # distinct pass, and each invoice's lines collapse before the last shuffle.
     per_invoice = joined.groupBy("month", "product_type", "sale_id").agg(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from dispensary.operators.reports import sales_line_report
+from dispensary.operators.sales import category_revenue_monthly
 from dispensary.sources.tables import SCHEMAS
+from tests.frames import plan_of
 
 
 @pytest.mark.parametrize("limit", [1, 4, 9, 1000])
@@ -24,3 +26,14 @@ def test_newest_lines_with_ties_null_days_and_bare_invoices(spark, limit):
     newest = sorted((line for line in lines if line[2] == 1), key=lambda x: (days[x[1]] or "", x[0]), reverse=True)
     got = sales_line_report(invoices, items, products, limit).orderBy("position").collect()
     assert [r.item_id for r in got] == [item for item, _, _ in newest[:limit]]
+
+
+def test_revenue_joins_deal_many_lines_over_more_tasks(spark):
+    """Eight partitions are the session's; with room for ten lines in each, 200 lines need twenty."""
+    products = spark.createDataFrame([(i, "Baby" if i % 2 else "Pain") for i in range(5)], "product_id long, category string")
+    invoices = spark.range(50).selectExpr("id AS sale_id", "TIMESTAMP_NTZ'2024-03-05 10:00:00' AS sold_at")
+    lines = spark.range(200).selectExpr("id % 50 AS sale_id", "id % 5 AS product_id", "2L AS quantity", "CAST(1.5 AS DECIMAL(18,4)) AS subtotal")
+    few, many = (category_revenue_monthly(invoices, lines, products, line_rows=n) for n in (1_000, 10))
+    assert "RepartitionByExpression" not in plan_of(few)
+    assert plan_of(many).count(", 20\n") == 2
+    assert sorted(few.collect()) == sorted(many.collect()) and len(few.collect()) == 2
