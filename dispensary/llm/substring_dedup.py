@@ -9,11 +9,14 @@ a few thousand of them 13 words at most.
 
 Windows meet by name. A task first combines its own documents, so a passage
 that a third of all documents share is sent on once per task and not once per
-document.
+document. What a bucket of windows finds goes to the texts in one row for each
+group of documents, so the number of rows does not follow the number of
+(document, bucket) pairs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +30,7 @@ from dispensary.llm.common import documents, whole_text
 WINDOW = 13
 
 _BUCKET_CHARS = 16_000_000  # text whose windows meet in one task
+_GROUPS = 64  # groups of documents for each bucket; a task holds what was found for one group at a time
 _BATCH_WORDS = 2_000_000
 
 # Odd 64-bit multipliers of the pair hash.
@@ -117,19 +121,15 @@ def _combined(texts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """(doc_id, names) of the windows in one bucket that a smaller document has too."""
+def _repeated(rows: pd.DataFrame, groups: int) -> pd.DataFrame:
+    """The windows in one bucket that a smaller document has too: a row per group of documents, as in :func:`_rows`."""
     docs, names = _unpacked(rows[~rows["settled"]])
     index, repeated = _first(names, docs)
     known, known_names = _unpacked(rows[rows["settled"]])
     docs = np.concatenate([docs[index][repeated], known])
     names = np.concatenate([names[index][repeated], known_names])
-    order = np.argsort(docs, kind="stable")
-    docs, names = docs[order], names[order]
-    edges = np.concatenate([np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)), [len(docs)]])
-    return pd.DataFrame(
-        [(int(docs[a]), names[a:b].tobytes()) for a, b in zip(edges, edges[1:])], columns=["doc_id", "names"]
-    )
+    found = [(home, ids, counts, held) for home, _, ids, counts, held in _rows(docs % groups, True, docs, names)]
+    return pd.DataFrame(found, columns=["home", "ids", "counts", "names"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -144,27 +144,44 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), whole_text(docs).alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + chars // _BUCKET_CHARS
-    found = _combined(texts, buckets).groupBy("bucket").applyInPandas(_repeated, "doc_id long, names binary")
-    gone = found.groupBy("doc_id").agg(F.collect_list("names").alias("names"))  # no more than the document's own windows
+    groups = buckets * _GROUPS
+    found = _combined(texts, buckets).groupBy("bucket").applyInPandas(
+        lambda rows: _repeated(rows, groups), "home long, ids binary, counts binary, names binary"
+    )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, gone = None, defaultdict(list)
         for batch in batches:
+            numbers = batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None)
             out = []
-            for text, names in zip(batch["text"], batch["names"]):
+            for home, doc_id, text, ids, counts, names in zip(batch["home"], numbers, *(batch[c] for c in ("text", "ids", "counts", "names"))):
+                if home != current:
+                    current, gone = home, defaultdict(list)
+                if text is None:
+                    ends = np.cumsum(np.frombuffer(counts, "<u4"))[:-1]
+                    for i, held in zip(np.frombuffer(ids, np.int64).tolist(), np.split(np.frombuffer(names, np.uint64), ends)):
+                        gone[i].append(held)
+                    continue
                 words = _words(text)
                 removed = np.zeros(len(words) + 1, np.int64)
-                if names is not None and len(names):
-                    hits = np.flatnonzero(np.isin(window_names(words)[0], np.frombuffer(b"".join(names), np.uint64)))
+                if doc_id in gone:
+                    hits = np.flatnonzero(np.isin(window_names(words)[0], np.concatenate(gone[doc_id])))
                     np.add.at(removed, hits, 1)
                     np.add.at(removed, hits + WINDOW, -1)
                 covered = np.cumsum(removed)[:-1] > 0
                 kept = [w for w, c in zip(words, covered.tolist()) if not c] if covered.any() else words
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             columns = pd.DataFrame(out, columns=["n_words", "n_removed", "text"])
-            columns.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
+            columns.insert(0, "doc_id", numbers[batch["text"].notna()])
             yield columns
 
-    return texts.join(gone, "doc_id", "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
+    # Texts without a doc_id have no repeats to meet and are spread by what they say.
+    home = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(groups))
+    met = found.withColumn("doc_id", F.lit(0).cast("long")).unionByName(texts.withColumn("home", home), allowMissingColumns=True)
+    met = met.repartition("home").sortWithinPartitions("home", F.col("text").isNotNull())
+    return met.select("home", "doc_id", "text", "ids", "counts", "names").mapInPandas(
+        cut, "doc_id long, n_words long, n_removed long, text string"
+    )
 
 
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:

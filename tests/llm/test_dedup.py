@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
 from dispensary.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from dispensary.llm.simhash import drop_near_duplicates, near_duplicates
-from dispensary.llm.substring_dedup import without_repeats
+from dispensary.llm.substring_dedup import _repeated, _rows, without_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -94,3 +96,13 @@ def test_repeated_passages_go_from_later_documents(odd_docs, no_docs):
     assert sorted(got) == sorted(expected)
     assert sum(r[2] for r in got) > 0
     assert without_repeats(no_docs).count() == 0
+
+
+def test_found_repeats_are_sent_in_few_rows():
+    """Fifty documents with the same two windows: what the last 49 lose fits one row for each of four groups."""
+    docs, names = np.repeat(np.arange(50), 2), np.tile(np.array([7, 9], np.uint64), 50)
+    rows = pd.DataFrame([*_rows(np.zeros(100, np.int64), False, docs, names)], columns=["bucket", "settled", "ids", "counts", "names"])
+    found = _repeated(rows, 4)
+    assert found["home"].tolist() == [0, 1, 2, 3]
+    lost = [(i, n) for ids, held in zip(found["ids"], found["names"]) for i, n in zip(np.repeat(np.frombuffer(ids, np.int64), 2), np.frombuffer(held, np.uint64))]
+    assert sorted(lost) == [(i, n) for i in range(1, 50) for n in (7, 9)]
