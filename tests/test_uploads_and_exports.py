@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.text import parse_quantity, parse_sale_timestamp
 from dispensary.operators.catalog import search_inventory
+from dispensary.sources import uploads
 from dispensary.sources.exports import write_csv
 from dispensary.sources.tables import Tables
 from dispensary.sources.uploads import read_upload_csv
@@ -65,3 +66,11 @@ def test_search_ignores_the_case_of_ascii_letters_only(spark):
     products = Tables(spark, sf_dir("sf0.001")).products.limit(2).withColumn("name", F.lit("É Calm"))
     assert search_inventory(products, "cALM").count() == 2
     assert search_inventory(products, "é").count() == 0
+
+
+def test_rows_that_were_read_are_not_parsed_again(spark):
+    raw = spark.createDataFrame([("a.csv", 0, " Zinc ", "2.9", "3", "2024-1-5", "9:00:00")],
+                                "source_file string, row_index long, ProductName string, quantity string, UnitPrice string, Date string, Time string")
+    for read in (uploads.read_inventory_upload, uploads.read_sales_upload):
+        once = read(raw)
+        assert read(once).collect() == once.collect() and once.first().quantity == 2
