@@ -123,6 +123,34 @@ def test_search_tasks_hold_one_shard_of_queries(spark, monkeypatch):
     assert top_documents(docs, queries, top=3).orderBy("query_id", "rank").collect() == whole
 
 
+def test_search_keeps_one_set_of_python_workers(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word{i % 7} word{i % 5} common") for i in range(60)], "doc_id long, text string")  # made-up texts
+    # Pandas steps run in workers of their own, which stay in memory beside those that search.
+    monkeypatch.delattr(type(docs), "mapInPandas")
+    assert top_documents(docs, docs.selectExpr("doc_id AS query_id", "text"), top=3).count() == 180
+
+
+def test_search_multiplies_a_bounded_matrix(spark, monkeypatch):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    docs = [(i, " ".join(draw.choices(words, range(300), k=draw.randint(0, 90)))) for i in range(90)]  # made-up texts
+    docs += [(i + 90, text) for i, text in docs[:30]]
+    [shard] = search._shards(spark.createDataFrame(docs, "id long, text string").coalesce(1), 200).collect()
+    held = np.array(shard["held"])
+
+    def best(columns, rows, pairs):
+        for name, value in {"_DENSE": columns, "_ROWS": rows, "_PAIRS": pairs}.items():
+            monkeypatch.setattr(search, name, value)
+        queries = search._Queries(shard["words"], shard["index"], np.arange(len(held)), held, len(docs), 45.0, 5)
+        assert queries.left.shape[1] == min(columns, len(held))
+        queries.search(shard["words"], shard["index"])
+        return [x.tolist() for x in queries.best]
+
+    whole = best(10_000, 1_000, 10**9)
+    assert len(whole[0]) > 500
+    assert best(16, 7, 50) == best(0, 120, 10**9) == whole
+
+
 @pytest.mark.parametrize("scores, label", [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_classifiers_on_held_out_labels(spark, odd_docs, no_docs, scores, label):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
